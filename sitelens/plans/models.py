@@ -34,7 +34,7 @@ def count_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _assignments(corpus: Corpus, k: int = CLUSTERS) -> DataFrame:
-    vectors = vec.as_ml_vectors(_tfidf_rows(corpus))
+    vectors = vec.as_ml_vectors(_tfidf_rows(corpus)).persist()
     return clustering.cluster_sites(vectors, k)
 
 

@@ -1,0 +1,8 @@
+"""Streaming jobs (being written)."""
+
+
+def stream_page_records(spark, root):
+    raise NotImplementedError
+
+
+stream_fetch_status = stream_term_frequency = stream_crawl_frontier = stream_page_records
