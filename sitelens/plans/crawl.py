@@ -128,3 +128,17 @@ def crawl_rows_compat(spark: SparkSession, root: str) -> DataFrame:
     seeds, robots, responses = _inputs(spark, root)
     return ops.crawl_compat(seeds, responses, rules_of(robots, compat=True))
 
+# DuckDB statements of the same results over the input tables, for tests.
+# The origin: text up to and including the first '//', then up to the next '/'.
+URL_ORIGINS_SQL = """
+SELECT url, CASE WHEN contains(url, '//') THEN regexp_extract(url, '(?s)^(.*?//[^/]*)', 1) END AS origin, COUNT(*) AS pages
+FROM page_responses GROUP BY url
+"""
+
+# Blank lines are empty or only Unicode white space.
+READ_SEEDS_SQL = r"""
+SELECT seed_id, list_name, url, CASE WHEN contains(url, '//') THEN regexp_extract(url, '(?s)^(.*?//[^/]*)', 1) END AS origin, contains(url, '//') AS valid
+FROM seed_urls
+WHERE url IS NOT NULL
+  AND NOT regexp_full_match(url, '[\s\x{00A0}\x{0085}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}]*')
+"""

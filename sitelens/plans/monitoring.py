@@ -31,11 +31,11 @@ def daily_fetch_volume(spark: SparkSession, root: str) -> DataFrame:
 DAILY_FETCH_VOLUME_SQL = """
 WITH f AS (
   SELECT DISTINCT ON (fetch_id) fetch_id, url,
-         CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         CAST(timezone('UTC', fetched_at) AS DATE) AS day,
          CASE WHEN error IS NOT NULL THEN 'error'
               WHEN status IS NULL THEN 'none'
               ELSE CAST(status // 100 AS VARCHAR) || 'xx' END AS status_class,
-         COALESCE(octet_length(encode(body)), 0) AS bytes
+         COALESCE(strlen(body), 0) AS bytes
   FROM page_responses
 )
 SELECT day, status_class, COUNT(*) AS fetches, COUNT(DISTINCT url) AS urls, SUM(bytes) AS bytes

@@ -46,3 +46,30 @@ def stage_roundtrip(spark: SparkSession, root: str, name: str = "pages") -> Data
     stage_root = work_dir(spark, "stages")
     stages.write_stage(tables.raw_pages(spark, root), stage_root, "raw", name)
     return stages.read_stage(spark, stage_root, "raw", name)
+
+# DuckDB statements of the same results over the input tables, for tests.
+LATEST_RESPONSES_SQL = """
+SELECT fetch_id, url, status, body, error, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS n
+  FROM page_responses)
+WHERE n = 1
+"""
+
+CHECK_RAW_TABLE_SQL = """
+SELECT 'rows' AS "check", COUNT(*) AS value, COUNT(*) > 0 AS passed FROM raw_pages
+UNION ALL SELECT 'null_main', COUNT(*) - COUNT(main), COUNT(*) = COUNT(main) FROM raw_pages
+UNION ALL SELECT 'null_url', COUNT(*) - COUNT(url), COUNT(*) = COUNT(url) FROM raw_pages
+UNION ALL SELECT 'null_title', COUNT(*) - COUNT(title), COUNT(*) = COUNT(title) FROM raw_pages
+UNION ALL SELECT 'null_text', COUNT(*) - COUNT(text), COUNT(*) = COUNT(text) FROM raw_pages
+UNION ALL SELECT 'null_date', COUNT(*) - COUNT(date), COUNT(*) = COUNT(date) FROM raw_pages
+UNION ALL SELECT 'duplicate_rows', COALESCE(SUM(n - 1), 0), COALESCE(SUM(n - 1), 0) = 0
+  FROM (SELECT COUNT(*) AS n FROM raw_pages GROUP BY main, url, title, text, date)
+"""
+
+MERGE_RAW_PAGES_SQL = """
+SELECT main, url, title, text, date FROM (
+  SELECT *, row_number() OVER (PARTITION BY url
+    ORDER BY date DESC, title DESC NULLS LAST, text DESC NULLS LAST, main DESC NULLS LAST) AS n
+  FROM raw_pages)
+WHERE n = 1
+"""

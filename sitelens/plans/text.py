@@ -243,3 +243,8 @@ def response_top_terms(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     raw = page_records(successful_pages(tables.page_responses(spark, root)))
     corpus = Corpus(spark, raw, stopword_list(spark, root))
     return top_terms(corpus.stats.tfidf(), n)
+
+# DuckDB statement of read_stopwords over the stop_words table, for tests.
+READ_STOPWORDS_SQL = """
+SELECT DISTINCT word FROM stop_words WHERE word <> ''
+"""
