@@ -62,6 +62,11 @@ def centroid_table(spark: SparkSession, root: str) -> DataFrame:
     return _centroids(Corpus.from_folder(spark, root)).select("cluster", "term", "weight")
 
 
+def centroid_wide(spark: SparkSession, root: str, k: int = CLUSTERS) -> DataFrame:
+    """The centroid table with one weight column per cluster (term × cluster)."""
+    return clustering.centroid_wide(_centroids(Corpus.from_folder(spark, root), k), list(range(k)))
+
+
 def cluster_top_terms(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ten heaviest centroid terms of each cluster."""
     return clustering.cluster_top_terms(_centroids(Corpus.from_folder(spark, root)), n)
@@ -92,6 +97,11 @@ def topic_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return topics.topic_table(topics.topic_terms(spark, model, corpus.stats.vocabulary()), n)
 
 
+def topic_wide(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The topic table with a term and a weight column per topic, one row per position."""
+    return topics.topic_wide(topic_table(spark, root, n), TOPICS)
+
+
 def site_topic_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Share of each of four topics in each site."""
     corpus = Corpus.from_folder(spark, root)
