@@ -196,7 +196,9 @@ def corpus_top_terms(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
                          F.col("total").cast("bigint"), F.col("df").cast("bigint"))
 
 
-DEFAULT_QUERY = ("data", "cloud", "travel", "health", "shop")
+# An example keyword query: terms of the bundled sample crawl that a quarter
+# to a half of its sites use. Pass your own words to term_search.
+DEFAULT_QUERY = ("kleaquyr", "drydoutryrk", "liotond", "pytan")
 
 
 def search_terms(weights: DataFrame, vocab: DataFrame, words) -> DataFrame:

@@ -131,3 +131,21 @@ def test_site_documents_join_titles_then_texts(spark):
     got = {r["site"]: r["text"] for r in docs.site_documents(raw).collect()}
     assert got["s"] == "Title A Title B text a text b line"
     assert got["t"] == " "
+
+
+def test_term_search_matches_summed_weights(spark, small):
+    weights = {}
+    for r in text.tfidf_weights(spark, small).collect():
+        weights.setdefault(r["site"], {})[r["term"]] = r["tfidf"]
+    vocab = {r["term"] for r in text.vocabulary(spark, small).collect()}
+    terms = sorted(vocab)[:3]
+    words = [f"  {terms[0].upper()} ", terms[0], terms[1].title(), terms[2], "notaword"]
+    got = {r["site"]: (round(r["score"], 9), r["matched"], r["rank"])
+           for r in text.term_search(spark, small, words).collect()}
+    scores = {}
+    for site, w in weights.items():
+        hits = [w[t] for t in terms if t in w]
+        if sum(hits) > 0:
+            scores[site] = (round(sum(hits), 9), len(hits))
+    distinct = sorted({s for s, _ in scores.values()}, reverse=True)
+    assert got == {site: (s, m, distinct.index(s) + 1) for site, (s, m) in scores.items()}
