@@ -29,6 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.operators.ordering import global_positions
+
 MIN_DF = 0.05
 MAX_DF = 0.90
 
@@ -75,15 +77,14 @@ def idf_expr(df_col, n_sites: int):
 def vocabulary(dfs: DataFrame, n_sites: int, min_df=MIN_DF, max_df=MAX_DF) -> DataFrame:
     """term, term_id, df, idf of the terms inside the document-frequency band.
 
-    ``term_id`` needs one global order. The band keeps only terms found in
-    at least ``min_df`` of all sites, so the vocabulary is bounded by the
-    total number of distinct terms a site uses divided by ``min_df`` and the
-    single ordered window over it stays small.
+    ``term_id`` is the term's position in one global order of the kept
+    terms, computed by a distributed sort (terms are distinct, so the order
+    is total and the ids repeatable).
     """
     low, high = df_bounds(n_sites, min_df, max_df)
     kept = dfs.where((F.col("df") >= F.lit(low)) & (F.col("df") <= F.lit(high)))
-    ordered = kept.withColumn("term_id", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
-    return ordered.select("term", "term_id", "df", idf_expr("df", n_sites).alias("idf"))
+    ordered = global_positions(kept, [F.col("term")], "term_id")
+    return ordered.select("term", F.col("term_id").cast("int"), "df", idf_expr("df", n_sites).alias("idf"))
 
 
 def vocabulary_counts(tf: DataFrame, vocab: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sitelens.functions import text as tx
 from sitelens.operators import documents as docs
 from sitelens.operators import features as feat
+from sitelens.operators.ordering import dense_rank_desc
 from sitelens.operators.pages import page_records, successful_pages
 from sitelens.session import work_dir
 from sitelens.sources import stages, stopwords, tables
@@ -213,8 +214,8 @@ def search_terms(weights: DataFrame, vocab: DataFrame, words) -> DataFrame:
     scores = hits.groupBy("site").agg(F.sum("tfidf").alias("score"),
                                       F.count(F.lit(1)).cast("int").alias("matched"))
     scores = scores.where(F.col("score") > 0)
-    w = Window.orderBy(F.col("score").desc())
-    return scores.select("site", "score", "matched", F.dense_rank().over(w).cast("bigint").alias("rank"))
+    ranked = dense_rank_desc(scores, "score")
+    return ranked.select("site", "score", "matched", F.col("rank").cast("bigint"))
 
 
 def term_search(spark: SparkSession, root: str, words=DEFAULT_QUERY) -> DataFrame:

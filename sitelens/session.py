@@ -57,3 +57,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return os.path.join(root, "sitelens", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df):
+    """``df`` materialised under the checkpoint directory, lineage cut.
+
+    The files live under the cluster's shared ``spark.checkpoint.dir``, so
+    they survive the loss of the executor that wrote them.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        work_dir(spark, "checkpoints")
+    return df.checkpoint(eager=True)
