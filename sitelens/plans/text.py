@@ -14,6 +14,7 @@ from sitelens.functions import text as tx
 from sitelens.operators import documents as docs
 from sitelens.operators import features as feat
 from sitelens.operators.ordering import dense_rank_desc
+from sitelens.operators.partitioning import spread
 from sitelens.operators.pages import page_records, successful_pages
 from sitelens.session import work_dir
 from sitelens.sources import stages, stopwords, tables
@@ -36,7 +37,7 @@ class Corpus:
 
     def __init__(self, spark: SparkSession, raw: DataFrame, words: list[str], compat: bool = False,
                  min_df=feat.MIN_DF, max_df=feat.MAX_DF):
-        self.spark, self.raw, self.words, self.compat = spark, raw, words, compat
+        self.spark, self.raw, self.words, self.compat = spark, spread(raw), words, compat
         self.min_df, self.max_df = min_df, max_df
         self._stats: feat.TermStatistics | None = None
 
