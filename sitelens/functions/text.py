@@ -137,6 +137,13 @@ def clean_before_stopwords(tokens, compat: bool = False) -> Column:
     return lowercase(tokens)
 
 
+def is_clean_after_stopwords(token) -> Column:
+    """The steps after stop-word removal as a test of one token: ASCII only
+    and at least three characters."""
+    token = _col(token)
+    return token.rlike(r"^[\x00-\x7F]*$") & (F.length(token) >= 3)
+
+
 def clean_after_stopwords(tokens) -> Column:
     """The cleaning steps that come after stop-word removal."""
     return drop_short(keep_ascii(tokens), 3)
@@ -152,6 +159,11 @@ def clean_tokens(tokens, stopwords: Iterable[str], compat: bool = False) -> Colu
     return clean_after_stopwords(tokens)
 
 
+def text_tokens_before_stopwords(text, compat: bool = False) -> Column:
+    """Tokens of one piece of stored text, cleaned up to stop-word removal."""
+    return clean_before_stopwords(word_tokens(normalize_breaks(text)), compat)
+
+
 def text_clean_tokens(text, stopwords: Iterable[str], compat: bool = False) -> Column:
     """Cleaned tokens of one piece of stored text (a title or a page text)."""
     return clean_tokens(word_tokens(normalize_breaks(text)), stopwords, compat)

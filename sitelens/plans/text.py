@@ -22,14 +22,13 @@ from sitelens.sources import stages, stopwords, tables
 
 # -- inputs -----------------------------------------------------------------
 
-def stopword_list(spark: SparkSession, root: str) -> list[str]:
-    """The full stop-word set as a checked-size list for the cleaning expression."""
+def stopword_list(spark: SparkSession, root: str) -> list[str] | DataFrame:
+    """The full stop-word set: a list when its size allows a literal set
+    inside the cleaning expression, otherwise the DataFrame itself, which
+    the cleaning steps then remove with a join."""
     words = stopwords.stopword_set(spark, stopwords.read_stopwords(spark, root))
     listed = stopwords.bounded_word_list(words)
-    if listed is None:
-        raise ValueError("stop-word set too large for a literal set; "
-                         "use sitelens.operators.documents with a join instead")
-    return listed
+    return words if listed is None else listed
 
 
 class Corpus:
@@ -226,20 +225,26 @@ def term_search(spark: SparkSession, root: str, words=DEFAULT_QUERY) -> DataFram
 
 
 def apply_stems(spark: SparkSession, root: str) -> DataFrame:
-    """Term counts per site after mapping words to stems with the stem table."""
+    """Term counts per site after mapping words to stems with the stem table.
+
+    Tokens are cleaned up to stop-word removal, mapped to their stems, and
+    then pass the remaining cleaning steps (ASCII only, three or more
+    characters).
+    """
     raw = tables.raw_pages(spark, root)
     words = stopword_list(spark, root)
-    stems = tables.term_stems(spark, root).select("term", "stem").distinct()
-    pages = raw.select(F.col("main").alias("site"), "title", "text")
-
-    def stop_filtered(col):
-        return tx.drop_stopwords(tx.clean_before_stopwords(tx.word_tokens(tx.normalize_breaks(col))), words)
-
-    tokens = pages.select("site", F.explode(F.concat(stop_filtered("title"), stop_filtered("text"))).alias("token"))
-    stemmed = tokens.join(stems.withColumnRenamed("term", "token"), "token", "left").select(
-        "site", F.coalesce("stem", "token").alias("term"))
-    kept = stemmed.where(F.col("term").rlike(r"^[\x00-\x7F]*$") & (F.length("term") >= 3))
-    return feat.term_frequency(kept)
+    stems = tables.term_stems(spark, root).select(F.col("term").alias("token"), "stem").distinct()
+    pages = spread(raw).select(F.col("main").alias("site"), "title", "text")
+
+    def before_stems(col):
+        tokens = tx.text_tokens_before_stopwords(col)
+        return tokens if isinstance(words, DataFrame) else tx.drop_stopwords(tokens, words)
+
+    tokens = pages.select("site", F.explode(F.concat(before_stems("title"), before_stems("text"))).alias("token"))
+    if isinstance(words, DataFrame):
+        tokens = tokens.join(words.select(F.col("word").alias("token")).distinct(), "token", "left_anti")
+    stemmed = tokens.join(stems, "token", "left").select("site", F.coalesce("stem", "token").alias("term"))
+    return feat.term_frequency(stemmed.where(tx.is_clean_after_stopwords("term")))
 
 
 def response_top_terms(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

@@ -149,3 +149,15 @@ def test_term_search_matches_summed_weights(spark, small):
             scores[site] = (round(sum(hits), 9), len(hits))
     distinct = sorted({s for s, _ in scores.values()}, reverse=True)
     assert got == {site: (s, m, distinct.index(s) + 1) for site, (s, m) in scores.items()}
+
+
+def test_stop_words_removed_by_join_give_the_same_tokens(spark, odd):
+    raw = spark.read.parquet(f"{odd}/raw_pages.parquet")
+    words = stopwords.stopword_set(spark, stopwords.read_stopwords(spark, odd))
+    listed = [r["word"] for r in words.collect()]
+    for compat in (False, True):
+        by_list = {r["site"]: r["tokens"] for r in docs.site_clean_tokens(raw, listed, compat).collect()}
+        by_join = {r["site"]: r["tokens"] for r in docs.site_clean_tokens(raw, words, compat).collect()}
+        assert by_join == by_list
+    counts = lambda df: sorted(tuple(r) for r in df.groupBy("site", "term").count().collect())
+    assert counts(docs.page_tokens(raw, words)) == counts(docs.page_tokens(raw, listed))
