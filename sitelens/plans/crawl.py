@@ -142,3 +142,79 @@ FROM seed_urls
 WHERE url IS NOT NULL
   AND NOT regexp_full_match(url, '[\s\x{00A0}\x{0085}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}]*')
 """
+
+# Unicode white space for DuckDB, whose \s matches ASCII white space only.
+_WHITE_SPACE = r"[\s\x{00A0}\x{0085}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}]"
+
+# Robots rules for '*': the latest file per origin, split into lines, CR
+# dropped, cut at '#', split at the first ':'. A group starts at a
+# user-agent line that does not follow another one; a group counts when one
+# of its agents is '*'. A fetch error blocks the whole origin.
+ROBOTS_RULES_SQL = rf"""
+WITH latest AS (
+  SELECT origin, body, error FROM (
+    SELECT *, row_number() OVER (PARTITION BY origin ORDER BY fetched_at DESC, fetch_id DESC) AS n
+    FROM robots_files)
+  WHERE n = 1),
+split AS (
+  SELECT origin, string_split(body, chr(10)) AS lines FROM latest WHERE error IS NULL AND body IS NOT NULL),
+numbered AS (
+  SELECT origin, generate_subscripts(lines, 1) AS i, unnest(lines) AS line FROM split),
+cut AS (
+  SELECT origin, i, split_part(replace(line, chr(13), ''), '#', 1) AS line FROM numbered),
+parsed AS (
+  SELECT origin, i,
+    lower(regexp_replace(substr(line, 1, strpos(line, ':') - 1), '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')) AS field,
+    regexp_replace(substr(line, strpos(line, ':') + 1), '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g') AS value
+  FROM cut WHERE strpos(line, ':') > 0),
+marked AS (
+  SELECT *, CASE WHEN field = 'user-agent'
+    AND coalesce(lag(field) OVER (PARTITION BY origin ORDER BY i), '') <> 'user-agent' THEN 1 ELSE 0 END AS starts
+  FROM parsed),
+grouped AS (
+  SELECT *, sum(starts) OVER (PARTITION BY origin ORDER BY i ROWS UNBOUNDED PRECEDING) AS g FROM marked),
+star_groups AS (
+  SELECT origin, g FROM grouped WHERE field = 'user-agent' GROUP BY origin, g HAVING bool_or(value = '*'))
+SELECT DISTINCT origin, path FROM (
+  SELECT grouped.origin, grouped.value AS path
+  FROM grouped JOIN star_groups ON grouped.origin = star_groups.origin AND grouped.g = star_groups.g
+  WHERE grouped.field = 'disallow' AND grouped.value <> ''
+  UNION ALL
+  SELECT origin, '/' FROM latest WHERE error IS NOT NULL OR body IS NULL)
+"""
+
+# The original crawler's reading: markup removed, split at 'User-', the
+# first piece containing 'agent: *', its lines containing 'Disallow' with
+# every 'Disallow: ' removed. A fetch error gives the origin itself.
+ROBOTS_RULES_COMPAT_SQL = r"""
+WITH latest AS (
+  SELECT origin, body, error FROM (
+    SELECT *, row_number() OVER (PARTITION BY origin ORDER BY fetched_at DESC, fetch_id DESC) AS n
+    FROM robots_files)
+  WHERE n = 1),
+plain AS (
+  SELECT origin, replace(replace(replace(replace(replace(regexp_replace(body, '<[^>]*>', '', 'g'),
+    '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&') AS text
+  FROM latest WHERE error IS NULL AND body IS NOT NULL),
+groups AS (
+  SELECT origin, list_filter(string_split(text, 'User-'), lambda p: contains(p, 'agent: *'))[1] AS piece FROM plain),
+lines AS (
+  SELECT origin, unnest(string_split(piece, chr(10))) AS line FROM groups WHERE piece IS NOT NULL)
+SELECT DISTINCT origin, path FROM (
+  SELECT origin, replace(line, 'Disallow: ', '') AS path FROM lines WHERE contains(line, 'Disallow')
+  UNION ALL
+  SELECT origin, origin FROM latest WHERE error IS NOT NULL OR body IS NULL)
+"""
+
+# Valid seeds whose origin has a robots file and whose path no rule prefixes.
+ALLOWED_SEEDS_SQL = rf"""
+WITH rules AS ({ROBOTS_RULES_SQL}),
+seeds AS ({READ_SEEDS_SQL}),
+valid AS (
+  SELECT DISTINCT url, origin,
+    CASE WHEN substr(url, length(origin) + 1) = '' THEN '/' ELSE substr(url, length(origin) + 1) END AS path
+  FROM seeds WHERE valid)
+SELECT url, origin FROM valid
+WHERE origin IN (SELECT origin FROM robots_files)
+  AND NOT EXISTS (SELECT 1 FROM rules WHERE rules.origin = valid.origin AND starts_with(valid.path, rules.path))
+"""

@@ -257,3 +257,18 @@ def response_top_terms(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 READ_STOPWORDS_SQL = """
 SELECT DISTINCT word FROM stop_words WHERE word <> ''
 """
+
+# DuckDB statement of site_documents over raw_pages, for tests: every title
+# in page order, then every text, each with CR LF, LF and NBSP made spaces.
+SITE_DOCUMENTS_SQL = r"""
+WITH pages AS (
+  SELECT main, url, date, coalesce(title, '') AS title, coalesce(text, '') AS text FROM raw_pages)
+SELECT main AS site,
+  string_agg(replace(replace(replace(title, chr(13) || chr(10), ' '), chr(10), ' '), chr(160), ' '), ' '
+             ORDER BY url, date, title, text)
+  || ' ' ||
+  string_agg(replace(replace(replace(text, chr(13) || chr(10), ' '), chr(10), ' '), chr(160), ' '), ' '
+             ORDER BY url, date, title, text) AS text,
+  min(date) AS date
+FROM pages GROUP BY main
+"""

@@ -9,6 +9,10 @@ from sitelens.plans import crawl, monitoring, stages, text
 CASES = [
     (crawl.url_origins, crawl.URL_ORIGINS_SQL),
     (crawl.read_seeds, crawl.READ_SEEDS_SQL),
+    (crawl.robots_rules, crawl.ROBOTS_RULES_SQL),
+    (crawl.robots_rules_compat, crawl.ROBOTS_RULES_COMPAT_SQL),
+    (crawl.allowed_seeds, crawl.ALLOWED_SEEDS_SQL),
+    (text.site_documents, text.SITE_DOCUMENTS_SQL),
     (stages.latest_responses, stages.LATEST_RESPONSES_SQL),
     (stages.merge_raw_pages, stages.MERGE_RAW_PAGES_SQL),
     (text.read_stopwords, text.READ_STOPWORDS_SQL),
