@@ -272,3 +272,105 @@ SELECT main AS site,
   min(date) AS date
 FROM pages GROUP BY main
 """
+
+# -- DuckDB statements of the token chain, for tests ---------------------------
+# DuckDB's regular expressions have no look-ahead and an ASCII-only \s, so
+# white space is spelled out, and a ',' or ':' before a digit is set aside
+# in a private-use character while the other ones become spaces.
+_WS = r"\s\x{00A0}\x{0085}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}"
+_SEPARATORS = _WS + r'()\[\]{}<>"\x{201C}\x{201D}\x{201E}\x{00AB}\x{00BB}\x{2018}\x{2019}`;@#$%&?!*'
+# Placeholder for the engine's standard stop words, which only a running
+# Spark session can list; see with_standard_stopwords.
+STANDARD_STOPWORDS_SLOT = "__STANDARD_STOPWORDS__"
+
+
+def with_standard_stopwords(sql: str, words: list[str]) -> str:
+    """``sql`` with the standard stop-word list filled in as string literals."""
+    return sql.replace(STANDARD_STOPWORDS_SLOT, ", ".join("'" + w.replace("'", "''") + "'" for w in words))
+
+
+def _token_chain_sql(latin_first: str) -> str:
+    """CTEs ending in ``cleaned(site, page, piece, pos, w)`` and ``sites(site, date)``."""
+    return rf"""
+WITH stop AS (
+  SELECT unnest([{STANDARD_STOPWORDS_SLOT}]) AS word UNION SELECT word FROM stop_words WHERE word <> ''),
+sites AS (SELECT main AS site, min(date) AS date FROM raw_pages GROUP BY main),
+pages AS (
+  SELECT main AS site, coalesce(title, '') AS title, coalesce(text, '') AS text,
+    row_number() OVER (PARTITION BY main ORDER BY url, date, coalesce(title, ''), coalesce(text, '')) AS page
+  FROM raw_pages),
+pieces AS (
+  SELECT site, page, 0 AS piece, title AS s FROM pages UNION ALL SELECT site, page, 1, text FROM pages),
+spaced AS (
+  SELECT site, page, piece,
+    replace(replace(regexp_replace(regexp_replace(regexp_replace(
+      regexp_replace(replace(replace(replace(s, chr(13) || chr(10), ' '), chr(10), ' '), chr(160), ' '),
+        '[{_SEPARATORS}]|--|\.{{2,}}', ' ', 'g'),
+      ',([0-9])', chr(57344) || '\1', 'g'), ':([0-9])', chr(57345) || '\1', 'g'), '[,:]', ' ', 'g'),
+      chr(57345), ':'), chr(57344), ',') AS s
+  FROM pieces),
+words AS (
+  SELECT site, page, piece, generate_subscripts(parts, 1) AS pos, unnest(parts) AS w
+  FROM (SELECT site, page, piece, string_split(s, ' ') AS parts FROM spaced)),
+trimmed AS (
+  SELECT site, page, piece, pos,
+    regexp_replace(regexp_replace(w, '[.'']+$', ''), '(''s|''m|''d|''ll|''re|''ve|n''t)$', '') AS w
+  FROM words WHERE w <> ''),
+stripped AS (
+  SELECT site, page, piece, pos, regexp_replace(w, '[!"#$%&''()*+,\-./:;<=>?@\[\\\]^_`{{|}}~]', '', 'g') AS w
+  FROM trimmed WHERE w <> '' AND length(w) >= 4),
+letters AS (
+  SELECT site, page, piece, pos, lower(w) AS w FROM stripped
+  WHERE regexp_full_match(w, '\pL+') AND regexp_matches(w, '{latin_first}') AND NOT contains(w, 'İ')),
+cleaned AS (
+  SELECT * FROM letters
+  WHERE w NOT IN (SELECT word FROM stop) AND regexp_full_match(w, '[\x00-\x7F]*') AND length(w) >= 3)
+"""
+
+
+_CHAIN = _token_chain_sql(r"^[\x{0000}-\x{024F}\x{1E00}-\x{1EFF}]")
+_CHAIN_COMPAT = _token_chain_sql(r"^[A-Zux]")
+
+CLEAN_TOKENS_SQL = _CHAIN + """
+SELECT sites.site, coalesce(t.tokens, []::VARCHAR[]) AS tokens FROM sites LEFT JOIN (
+  SELECT site, list(w ORDER BY piece, page, pos) AS tokens FROM cleaned GROUP BY site) t ON sites.site = t.site
+"""
+CLEAN_TOKENS_COMPAT_SQL = _CHAIN_COMPAT + CLEAN_TOKENS_SQL[len(_CHAIN):]
+BUILD_TOKEN_TABLE_SQL = _CHAIN + """
+SELECT sites.site, coalesce(t.text, '') AS text, sites.date FROM sites LEFT JOIN (
+  SELECT site, string_agg(w, ' ' ORDER BY piece, page, pos) AS text FROM cleaned GROUP BY site) t
+  ON sites.site = t.site
+"""
+TERM_FREQUENCY_SQL = _CHAIN + """
+SELECT site, w AS term, COUNT(*) AS tf FROM cleaned GROUP BY site, w
+"""
+DOCUMENT_FREQUENCY_SQL = _CHAIN + """
+SELECT w AS term, COUNT(DISTINCT site) AS df, (SELECT COUNT(*) FROM sites) AS n_sites FROM cleaned GROUP BY w
+"""
+CORPUS_TOP_TERMS_SQL = _CHAIN + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, term) AS INTEGER) AS position, term, total, df FROM (
+  SELECT w AS term, COUNT(*) AS total, COUNT(DISTINCT site) AS df FROM cleaned GROUP BY w)
+QUALIFY position <= 100
+"""
+# Every site with every vocabulary term (df within 5% .. 90% of the sites).
+TERM_RANK_SQL = _CHAIN + """
+, tf AS (SELECT site, w AS term, COUNT(*) AS tf FROM cleaned GROUP BY site, w),
+n AS (SELECT CAST(COUNT(*) AS DOUBLE) AS n FROM sites),
+vocab AS (
+  SELECT term FROM tf GROUP BY term
+  HAVING COUNT(*) >= 0.05 * (SELECT n FROM n) AND COUNT(*) <= 0.90 * (SELECT n FROM n)),
+grid AS (
+  SELECT sites.site, vocab.term, coalesce(tf.tf, 0) AS tf
+  FROM sites CROSS JOIN vocab LEFT JOIN tf ON tf.site = sites.site AND tf.term = vocab.term)
+SELECT site, term, tf, dense_rank() OVER (PARTITION BY site ORDER BY tf DESC) AS rank FROM grid
+"""
+APPLY_STEMS_SQL = _CHAIN.replace(
+    "cleaned AS (\n  SELECT * FROM letters\n  WHERE w NOT IN (SELECT word FROM stop) AND",
+    "unstopped AS (SELECT * FROM letters WHERE w NOT IN (SELECT word FROM stop)),\n"
+    "stems AS (SELECT DISTINCT term, stem FROM term_stems),\n"
+    "cleaned AS (\n  SELECT site, page, piece, pos, coalesce(stem, w) AS w FROM unstopped\n"
+    "  LEFT JOIN stems ON stems.term = unstopped.w\n  WHERE") .replace(
+    "regexp_full_match(w, '[\\x00-\\x7F]*') AND length(w) >= 3)",
+    "regexp_full_match(coalesce(stem, w), '[\\x00-\\x7F]*') AND length(coalesce(stem, w)) >= 3)") + """
+SELECT site, w AS term, COUNT(*) AS tf FROM cleaned GROUP BY site, w
+"""
