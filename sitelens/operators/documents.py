@@ -133,16 +133,18 @@ def page_tokens(raw: DataFrame, stopwords: list[str] | DataFrame, compat: bool =
     projection of the raw table, with no per-site grouping. A stop-word
     DataFrame (too large for a literal set) is removed with an anti-join.
     """
-    pages = _pages(raw)
+    # Tokens never span white space, so a page's title and text joined by a
+    # space give the same tokens as the two pieces apart, with one cleaning
+    # expression instead of two.
+    page_text = F.concat_ws(" ", "title", "text")
+    pages = _pages(raw).select("site", page_text.alias("page_text"))
     if isinstance(stopwords, DataFrame):
-        tokens = F.concat(tx.text_tokens_before_stopwords("title", compat),
-                          tx.text_tokens_before_stopwords("text", compat))
+        tokens = tx.text_tokens_before_stopwords("page_text", compat)
         exploded = pages.select("site", F.explode(tokens).alias("term"))
         words = stopwords.select(F.col("word").alias("term")).distinct()
         kept = exploded.join(words, "term", "left_anti").where(tx.is_clean_after_stopwords("term"))
         return kept.select("site", "term")
-    tokens = F.concat(tx.text_clean_tokens("title", stopwords, compat),
-                      tx.text_clean_tokens("text", stopwords, compat))
+    tokens = tx.text_clean_tokens("page_text", stopwords, compat)
     return pages.select("site", F.explode(tokens).alias("term"))
 
 

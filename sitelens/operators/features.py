@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.operators.ordering import global_positions
+from sitelens.operators.ordering import positions
 
 MIN_DF = 0.05
 MAX_DF = 0.90
@@ -78,12 +78,14 @@ def vocabulary(dfs: DataFrame, n_sites: int, min_df=MIN_DF, max_df=MAX_DF) -> Da
     """term, term_id, df, idf of the terms inside the document-frequency band.
 
     ``term_id`` is the term's position in one global order of the kept
-    terms, computed by a distributed sort (terms are distinct, so the order
-    is total and the ids repeatable).
+    terms (terms are distinct, so the order is total and the ids
+    repeatable). The kept terms are counted first: a vocabulary of up to
+    a million terms is numbered in one task, a larger one by a distributed
+    sort.
     """
     low, high = df_bounds(n_sites, min_df, max_df)
-    kept = dfs.where((F.col("df") >= F.lit(low)) & (F.col("df") <= F.lit(high)))
-    ordered = global_positions(kept, [F.col("term")], "term_id")
+    kept = dfs.where((F.col("df") >= F.lit(low)) & (F.col("df") <= F.lit(high))).persist()
+    ordered = positions(kept, [F.col("term")], "term_id")
     return ordered.select("term", F.col("term_id").cast("int"), "df", idf_expr("df", n_sites).alias("idf"))
 
 
