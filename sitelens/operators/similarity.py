@@ -23,22 +23,50 @@ from sitelens.operators.features import top_by
 OUT_SCHEMA = "site string, other string, similarity double"
 
 
+# Term columns multiplied at once inside a block task; with 512 sites a side
+# the two dense slices take 2 × 512 × 8192 × 8 bytes = 64 MiB, whatever the
+# vocabulary size.
+COLUMN_CHUNK = 8192
+
+
+def _coordinates(rows: pd.DataFrame, columns: np.ndarray):
+    """Row numbers, column positions (in ``columns``) and values of the
+    sparse rows, as flat arrays."""
+    lengths = np.array([len(i) for i in rows["indices"]], dtype=np.int64)
+    if lengths.sum() == 0:
+        empty = np.zeros(0, dtype=np.int64)
+        return empty, empty, np.zeros(0)
+    indices = np.concatenate([np.asarray(i, dtype=np.int64) for i in rows["indices"]])
+    values = np.concatenate([np.asarray(v, dtype=np.float64) for v in rows["values"]])
+    return np.repeat(np.arange(len(rows)), lengths), np.searchsorted(columns, indices), values
+
+
+def _dot_products(left: pd.DataFrame, right: pd.DataFrame, chunk: int = COLUMN_CHUNK) -> np.ndarray:
+    """left × right dot products of sparse rows, one slice of term columns at a time."""
+    columns = np.unique(np.concatenate(
+        [np.asarray(i, dtype=np.int64) for i in list(left["indices"]) + list(right["indices"])]))
+    lr, lc, lv = _coordinates(left, columns)
+    rr, rc, rv = _coordinates(right, columns)
+    sims = np.zeros((len(left), len(right)))
+    for start in range(0, len(columns), chunk):
+        width = min(chunk, len(columns) - start)
+        dense_l = np.zeros((len(left), width))
+        dense_r = np.zeros((len(right), width))
+        in_l = (lc >= start) & (lc < start + width)
+        in_r = (rc >= start) & (rc < start + width)
+        dense_l[lr[in_l], lc[in_l] - start] = lv[in_l]
+        dense_r[rr[in_r], rc[in_r] - start] = rv[in_r]
+        sims += dense_l @ dense_r.T
+    return sims
+
+
 def _block_top(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == "L"]
         right = pdf[pdf["side"] == "R"]
         if left.empty or right.empty:
             return pd.DataFrame({"site": [], "other": [], "similarity": []})
-        columns = np.unique(np.concatenate([np.asarray(i, dtype=np.int64) for i in pdf["indices"]]))
-        position = {int(c): n for n, c in enumerate(columns)}
-
-        def dense(rows: pd.DataFrame) -> np.ndarray:
-            m = np.zeros((len(rows), len(columns)))
-            for r, (idx, val) in enumerate(zip(rows["indices"], rows["values"])):
-                m[r, [position[int(i)] for i in idx]] = val
-            return m
-
-        sims = dense(left) @ dense(right).T
+        sims = _dot_products(left, right)
         names_r = right["site"].to_numpy()
         out_site, out_other, out_sim = [], [], []
         for r, name in enumerate(left["site"].to_numpy()):

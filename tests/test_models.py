@@ -86,3 +86,28 @@ def test_similarity_matches_all_pairs(spark, small, dense):
         others = sorted(((-float(v @ w), o) for o, w in nonzero.items() if o != site))[:5]
         want += [(site, i + 1, o, round(-s, 9)) for i, (s, o) in enumerate(others)]
     assert got == sorted(want)
+
+
+def test_dot_products_in_column_slices():
+    import pandas as pd
+
+    from sitelens.operators.similarity import _dot_products
+
+    rng = np.random.default_rng(3)
+
+    def rows(n):
+        out = []
+        for _ in range(n):
+            idx = np.sort(rng.choice(50, size=rng.integers(0, 8), replace=False))
+            out.append((idx.tolist(), rng.random(len(idx)).tolist()))
+        return pd.DataFrame({"indices": [i for i, _ in out], "values": [v for _, v in out]})
+
+    def dense(df):
+        m = np.zeros((len(df), 50))
+        for r, (idx, val) in enumerate(zip(df["indices"], df["values"])):
+            m[r, idx] = val
+        return m
+
+    left, right = rows(9), rows(6)
+    for chunk in (1, 3, 7, 1000):
+        assert np.allclose(_dot_products(left, right, chunk), dense(left) @ dense(right).T)
