@@ -94,7 +94,7 @@ def topic_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ten heaviest terms of each of four topics with their pseudo-counts."""
     corpus = Corpus.from_folder(spark, root)
     model, _ = _topic_model(corpus)
-    return topics.topic_table(topics.topic_terms(spark, model, corpus.stats.vocabulary()), n)
+    return topics.topic_table(topics.topic_terms(spark, model, corpus.stats.vocabulary(), n), n)
 
 
 def topic_wide(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
