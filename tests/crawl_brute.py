@@ -136,6 +136,7 @@ class Crawl:
             "crawl_sites": [self.records[u] for u in list(self.allowed) + sorted(self.frontier) if u in self.records],
             "prefer_locale": [(u, u + "/de" if success(self.latest.get(u + "/de")) else u) for u in self.allowed],
         }
+        out["crawl_sites_compat"] = self._compat_rows()
         out["crawl_outcomes"] = self._outcomes()
         out["crawl_site_summary"] = self._summary()
         out["site_link_counts"] = self._link_counts()
@@ -193,3 +194,17 @@ class Crawl:
             broken = [link for link in fetched if not success(self.latest[link])]
             rows.append((o, anchors, len(links), len(fetched), len(broken)))
         return rows
+
+    def _compat_rows(self):
+        """The original crawler: every valid seed line whose origin's rules do
+        not hold exactly '/', its links unless an href equals a rule, link URLs
+        distinct among themselves only, one row per fetch."""
+        lines = [(url, o) for _, _, url, o, valid in self.seeds if valid and "/" not in self.rules_compat.get(o, ())]
+        rows = [self.records[url] for url, _ in lines if url in self.records]
+        links = set()
+        for url, o in {(u, o) for u, o in lines}:
+            for h in self.extracted.get(url, (None, None, []))[2]:
+                if internal(h) and h not in self.rules_compat.get(o, ()):
+                    links.add(o + h)
+        rows += [self.records[link] for link in links if link in self.records]
+        return rows

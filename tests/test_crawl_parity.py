@@ -56,3 +56,11 @@ def test_crawl_sites_rows_and_order(spark, request, folder):
 def test_latest_responses_keep_one_row_per_url(spark, small):
     got = stages.latest_responses(spark, small)
     assert got.count() == got.select("url").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_compat_crawl_keeps_repeats(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = [tuple(r) for r in crawl_job.crawl_sites_compat(spark, root).collect()]
+    assert bag(got) == bag(expected(root)["crawl_sites_compat"])
+    assert got == sorted(got, key=lambda r: (r[0], r[1]))
