@@ -23,11 +23,12 @@ def crawl_site_summary(responses: DataFrame, records: DataFrame) -> DataFrame:
     rows of the current successful pages (:func:`sitelens.operators.pages.page_records`),
     counted per origin and joined on the small per-origin result.
     """
-    current = latest_responses(responses, ["url", "status", "error", "body", "fetched_at"])
+    # The body shrinks to its length before the shuffle by url.
+    sized = responses.withColumn("chars", F.coalesce(F.length("body"), F.lit(0)))
+    current = latest_responses(sized, ["url", "status", "error", "chars", "fetched_at"])
     status = F.col("status")
     summary = (
-        current.select(url_origin("url").alias("origin"), "status", "error", "fetched_at",
-                       F.coalesce(F.length("body"), F.lit(0)).alias("chars"))
+        current.select(url_origin("url").alias("origin"), "status", "error", "fetched_at", "chars")
         .where(F.col("origin").isNotNull())
         .groupBy("origin")
         .agg(
