@@ -5,6 +5,7 @@ page_responses). Each function takes (spark, root) and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitelens.operators import crawl as ops
 from sitelens.operators import pages as page_ops
@@ -110,6 +111,13 @@ def crawl_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return ops.crawl_outcomes(seeds, allowed, frontier, responses)
 
 
+def crawl_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
+    """level, outcome, urls: how many seeds and links ended in each outcome,
+    the end-of-crawl summary of the per-URL outcomes."""
+    outcomes = crawl_outcomes(spark, root)
+    return outcomes.groupBy("level", "outcome").agg(F.count(F.lit(1)).cast("bigint").alias("urls"))
+
+
 def prefer_locale(spark: SparkSession, root: str, suffix: str = "/de") -> DataFrame:
     """The German version of each allowed seed when it answers, else the seed."""
     seeds, robots, responses = _inputs(spark, root)

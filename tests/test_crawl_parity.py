@@ -64,3 +64,11 @@ def test_compat_crawl_keeps_repeats(spark, request, folder):
     got = [tuple(r) for r in crawl_job.crawl_sites_compat(spark, root).collect()]
     assert bag(got) == bag(expected(root)["crawl_sites_compat"])
     assert got == sorted(got, key=lambda r: (r[0], r[1]))
+
+
+def test_outcome_counts_add_up(spark, small):
+    counts = {(r["level"], r["outcome"]): r["urls"] for r in crawl.crawl_outcome_counts(spark, small).collect()}
+    outcomes = bag(expected(small)["crawl_outcomes"])
+    assert sum(counts.values()) == len(outcomes)
+    for (level, outcome), n in counts.items():
+        assert n == sum(1 for r in outcomes if r[1] == level and r[2] == outcome)
