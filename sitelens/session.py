@@ -15,8 +15,9 @@ def build_session(master: str = "local[*]", app_name: str = "sitelens",
 
     Timestamps are interpreted in UTC, AQE re-plans joins, splits skewed
     partitions and coalesces small ones at run time, and Arrow carries the
-    HTML extraction batches. Arrow batches are capped by rows and bytes, so
-    a batch of large pages stays small in the Python worker. Streaming
+    HTML extraction batches. Arrow batches are capped at 64 MiB as well as
+    at the default row count, so a batch of large pages stays small in the
+    Python worker while batches of short tokens stay long. Streaming
     state (seen URLs, running counts) lives in RocksDB on local disk
     instead of the executor heap. On a cluster pass the cluster's master
     and a larger ``shuffle_partitions``; AQE coalesces small partitions
@@ -30,7 +31,6 @@ def build_session(master: str = "local[*]", app_name: str = "sitelens",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
         .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
