@@ -26,8 +26,9 @@ def read_seeds(seed_lines: DataFrame) -> DataFrame:
 def read_seed_lists(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Seed list text files, one URL per line, as seed rows.
 
-    The list name is the file name without its extension and the seed id is
-    the line's position across the files, so ids are stable across runs.
+    The list name is the file name without its extension. Seed ids increase
+    in file and line order and stay the same across runs over the same files
+    and split size.
     """
     lines = (
         spark.read.text(paths)

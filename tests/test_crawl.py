@@ -91,3 +91,17 @@ def test_outcomes_ok_rows_are_the_crawl_rows(spark, small):
     outcomes = crawl.crawl_outcomes(spark, small)
     ok = {r["url"] for r in outcomes.where(F.col("outcome") == "ok").collect()}
     assert ok == {r["url"] for r in crawl_job.crawl_sites(spark, small).collect()}
+
+
+def test_seed_list_files_keep_lines_as_written(spark, tmp_path):
+    from sitelens.sources.seeds import read_seed_lists
+
+    # Made-up seed list lines: a repeat, a trailing space, a blank line and a line without a scheme.
+    (tmp_path / "shops.txt").write_text("https://a.example\nhttps://a.example\nhttps://b.example/x \n   \nc.example\n")
+    rows = read_seed_lists(spark, str(tmp_path / "shops.txt")).orderBy("seed_id").collect()
+    assert [(r["list_name"], r["url"], r["origin"], r["valid"]) for r in rows] == [
+        ("shops", "https://a.example", "https://a.example", True),
+        ("shops", "https://a.example", "https://a.example", True),
+        ("shops", "https://b.example/x ", "https://b.example", True),
+        ("shops", "c.example", None, False),
+    ]
