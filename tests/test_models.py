@@ -111,3 +111,15 @@ def test_dot_products_in_column_slices():
     left, right = rows(9), rows(6)
     for chunk in (1, 3, 7, 1000):
         assert np.allclose(_dot_products(left, right, chunk), dense(left) @ dense(right).T)
+
+
+def test_more_starts_never_cost_more(spark, small):
+    from sitelens.operators import clustering, vectors
+    from sitelens.plans.text import Corpus
+
+    stats = Corpus.from_folder(spark, small).stats
+    rows = vectors.sparse_rows(stats.tfidf(), stats.vocabulary(), stats.sites, "tfidf")
+    features = vectors.as_ml_vectors(rows).persist()
+    one = clustering.best_fit(features, 2, n_init=1).summary.trainingCost
+    three = clustering.best_fit(features, 2, n_init=3).summary.trainingCost
+    assert three <= one + 1e-12
