@@ -161,3 +161,14 @@ def test_stop_words_removed_by_join_give_the_same_tokens(spark, odd):
         assert by_join == by_list
     counts = lambda df: sorted(tuple(r) for r in df.groupBy("site", "term").count().collect())
     assert counts(docs.page_tokens(raw, words)) == counts(docs.page_tokens(raw, listed))
+
+
+def test_unreadable_stop_words_give_no_words(spark, tmp_path):
+    assert stopwords.read_stopwords(spark, str(tmp_path / "no-such-folder")).count() == 0
+    assert stopwords.read_stopword_lines(spark, str(tmp_path / "missing.txt")).count() == 0
+
+
+def test_stop_word_file_lines_kept_as_written(spark, tmp_path):
+    (tmp_path / "stop.txt").write_text("Daten\n  padded \n\nwort\nwort\n")
+    words = sorted(r["word"] for r in stopwords.read_stopword_lines(spark, str(tmp_path / "stop.txt")).collect())
+    assert words == ["  padded ", "Daten", "wort"]
