@@ -159,23 +159,31 @@ def crawl_compat(seeds: DataFrame, responses: DataFrame, rules_compat: DataFrame
 
 
 def crawl_outcomes(seeds: DataFrame, allowed: DataFrame, frontier: DataFrame,
-                   responses: DataFrame) -> DataFrame:
+                   responses: DataFrame, seed_pages: DataFrame | None = None) -> DataFrame:
     """One row per seed URL and per second-round link URL with its outcome.
 
     The first applicable of: invalid_url, disallowed (seeds only),
     fetch_error, http_error, no_text, ok. Rows with 'ok' are exactly the
-    crawl's raw rows.
+    crawl's raw rows. ``seed_pages``, the extracted seed pages the frontier
+    was built from, are reused when given, so seed bodies are parsed once;
+    otherwise they are looked up and extracted here.
     """
     seed_rows = seeds.select("url", "origin").distinct().withColumn("level", F.lit("seed"))
     seed_rows = seed_rows.join(allowed.select("url", F.lit(True).alias("allowed")), "url", "left")
     link_rows = frontier.select("url", "origin", F.lit("link").alias("level"),
                                 F.lit(True).alias("allowed"))
     targets = seed_rows.unionByName(link_rows)
-    fetched = targets.where(F.col("allowed"))
-    current = responses_for(fetched, responses, ["url", "status", "error", "body", "fetched_at"])
-    pages = extract_pages(current.where(is_success()).select("url", "body"))
-    current = current.select("url", "status", "error").join(pages.select("url", "title", "text"),
-                                                               "url", "left")
+    status_columns = ["url", "status", "error"]
+    if seed_pages is None:
+        current = responses_for(targets.where(F.col("allowed")), responses, status_columns + ["body", "fetched_at"])
+        pages = extract_pages(current.where(is_success()).select("url", "body")).select("url", "title", "text")
+    else:
+        seed_current = responses_for(allowed, responses, status_columns + ["fetched_at"]).select(*status_columns)
+        link_current = responses_for(frontier, responses, status_columns + ["body", "fetched_at"])
+        link_pages = extract_pages(link_current.where(is_success()).select("url", "body"))
+        current = seed_current.unionByName(link_current.select(*status_columns))
+        pages = seed_pages.select("url", "title", "text").unionByName(link_pages.select("url", "title", "text"))
+    current = current.select(*status_columns).join(pages, "url", "left")
     joined = targets.join(current.withColumn("responded", F.lit(True)), "url", "left")
     outcome = (
         F.when(F.col("origin").isNull(), "invalid_url")

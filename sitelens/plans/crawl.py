@@ -108,7 +108,7 @@ def crawl_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Why each seed or second-round link gave a raw row or not."""
     seeds, responses, rules, allowed, seed_pages = _seed_round(spark, root)
     frontier = ops.crawl_frontier(ops.allowed_links(seed_pages, rules), seeds)
-    return ops.crawl_outcomes(seeds, allowed, frontier, responses)
+    return ops.crawl_outcomes(seeds, allowed, frontier, responses, seed_pages)
 
 
 def crawl_outcome_counts(spark: SparkSession, root: str) -> DataFrame:

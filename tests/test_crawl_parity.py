@@ -72,3 +72,18 @@ def test_outcome_counts_add_up(spark, small):
     assert sum(counts.values()) == len(outcomes)
     for (level, outcome), n in counts.items():
         assert n == sum(1 for r in outcomes if r[1] == level and r[2] == outcome)
+
+
+def test_outcomes_without_reused_seed_pages(spark, small):
+    from sitelens.operators import crawl as ops
+    from sitelens.operators.robots import robots_rules
+    from sitelens.sources import seeds as seed_source
+    from sitelens.sources import tables
+
+    seeds = seed_source.read_seeds(tables.seed_urls(spark, small))
+    robots, responses = tables.robots_files(spark, small), tables.page_responses(spark, small)
+    rules = robots_rules(robots)
+    allowed = ops.allowed_seeds(seeds, rules, robots)
+    frontier = ops.crawl_frontier(ops.allowed_links(ops.fetch_pages(allowed, responses), rules), seeds)
+    got = bag(tuple(r) for r in ops.crawl_outcomes(seeds, allowed, frontier, responses).collect())
+    assert got == bag(expected(small)["crawl_outcomes"])
