@@ -10,7 +10,7 @@ token lists, the token table) bring a site's pages together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions import text as tx
@@ -48,20 +48,14 @@ def _numbered_pages(raw: DataFrame) -> DataFrame:
     return _pages(raw).withColumn("page", F.row_number().over(order))
 
 
-def _ordered_pages(raw: DataFrame, *extra: Column) -> DataFrame:
-    """Per site, its pages as an array of structs sorted in document order."""
-    page = F.struct(*[F.col(c) for c in PAGE_ORDER], *extra)
-    return _pages(raw).groupBy("site").agg(
-        F.array_sort(F.collect_list(page)).alias("pages"), F.min("date").alias("date"))
-
-
 def site_documents(raw: DataFrame) -> DataFrame:
     """site, text, date: every title in page order, then every text, with
     line breaks normalised in each piece and pieces joined by one space."""
-    docs = _ordered_pages(raw)
+    page = F.struct("page", tx.normalize_breaks("title").alias("title"), tx.normalize_breaks("text").alias("text"))
+    docs = _numbered_pages(raw).groupBy("site").agg(
+        F.array_sort(F.collect_list(page)).alias("pages"), F.min("date").alias("date"))
     pieces = F.concat(F.transform("pages", lambda p: p["title"]), F.transform("pages", lambda p: p["text"]))
-    text = F.array_join(F.transform(pieces, lambda piece: tx.normalize_breaks(piece)), " ")
-    return docs.select("site", text.alias("text"), "date")
+    return docs.select("site", F.array_join(pieces, " ").alias("text"), "date")
 
 
 def document_word_tokens(docs: DataFrame) -> DataFrame:
