@@ -33,14 +33,15 @@ def count_vectors(spark: SparkSession, root: str) -> DataFrame:
     return _count_rows(Corpus.from_folder(spark, root))
 
 
-def _assignments(corpus: Corpus, k: int = CLUSTERS) -> DataFrame:
+def _assignments(corpus: Corpus, k: int = CLUSTERS, n_init: int = 1) -> DataFrame:
     vectors = vec.as_ml_vectors(_tfidf_rows(corpus)).persist()
-    return clustering.cluster_sites(vectors, k)
+    return clustering.cluster_sites(vectors, k, n_init=n_init)
 
 
-def cluster_sites(spark: SparkSession, root: str, k: int = CLUSTERS) -> DataFrame:
-    """Each site's k-means cluster (k = 8, seed 42)."""
-    return _assignments(Corpus.from_folder(spark, root), k)
+def cluster_sites(spark: SparkSession, root: str, k: int = CLUSTERS, n_init: int = 1) -> DataFrame:
+    """Each site's k-means cluster (k = 8, seed 42); ``n_init`` seeded
+    starts, of which the one with the lowest cost is kept."""
+    return _assignments(Corpus.from_folder(spark, root), k, n_init)
 
 
 def inertia_sweep(spark: SparkSession, root: str) -> DataFrame:
