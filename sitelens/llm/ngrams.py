@@ -4,15 +4,17 @@ The documents' n-gram sets form a sparse matrix, one row each. The overlap of
 two documents is an entry of the product of that matrix with its transpose,
 and most entries are far below what their sizes call for. So the columns are
 cut into blocks of a few n-grams: two sets that are similar enough differ in so
-few n-grams that some blocks must be equal in both. Only rows that share a
-whole block are multiplied, and each product is checked against the bound.
-
-Groups can be large. A block's documents are first compared with one of them
-only; pairs are then made only between documents that are not yet connected.
+few n-grams that some blocks must be equal in both. Documents connected by
+equal blocks form a group, and only rows of one group are multiplied: in tiles
+of bounded size, each in one task, which reports how its rows hang together
+rather than every pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -28,6 +30,12 @@ BLOCK = 7
 BLOCKS = 40
 CLASS_RATIO = 1.5
 
+#: Rows and n-grams on either side of a tile, on average.
+TILE_ROWS = 1000
+TILE_NGRAMS = 1_000_000
+#: N-grams in fewer rows of a tile than this are counted pair by pair, others by matrix product.
+DENSE = 16
+
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -107,34 +115,73 @@ def ngram_rows(text: Column | str, n: int, similarity: float) -> Column:
     return text_function(_ROW, make)(text)
 
 
-def overlaps(pairs: DataFrame, texts: DataFrame, n: int, similarity: float) -> DataFrame:
-    """The rows ``a``, ``b`` of ``pairs`` whose n-gram sets are at least ``similarity`` alike.
+def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """The product of the sets' incidence matrix with its transpose: how many n-grams each two sets share."""
+    size = len(sets)
+    rows = np.repeat(np.arange(size), [len(s) for s in sets])
+    ngrams = np.concatenate(sets)
+    order = np.argsort(ngrams, kind="stable")
+    rows, ngrams = rows[order], ngrams[order]
+    column = np.cumsum(np.concatenate([[0], ngrams[1:] != ngrams[:-1]]))
+    held_by = np.bincount(column)[column]
+    shared = np.zeros((size, size))
+    thin = (held_by > 1) & (held_by < DENSE)
+    r, c = rows[thin], column[thin]
+    for step in range(1, DENSE):
+        same = np.flatnonzero(c[step:] == c[:-step])
+        if not len(same):
+            break
+        shared += np.bincount(r[same] * size + r[same + step], minlength=size * size).reshape(size, size)
+    shared += shared.T
+    dense = held_by >= DENSE
+    r, (_, c) = rows[dense], np.unique(column[dense], return_inverse=True)
+    for first in range(0, int(c.max(initial=-1)) + 1, 4096):
+        at = slice(*np.searchsorted(c, [first, first + 4096]))
+        block = np.zeros((size, 4096), np.float32)
+        block[r[at], c[at] - first] = 1
+        shared += block @ block.T
+    np.fill_diagonal(shared, [len(s) for s in sets])
+    return shared
+
+
+def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that it reaches over links of at least ``percent`` similarity."""
+    sizes = np.array([len(s) for s in sets])
+    linked = overlap_counts(sets) * (100 + percent) >= percent * (sizes[:, None] + sizes)
+    reached = np.arange(len(sets))
+    while True:
+        further = np.where(linked, reached, len(sets)).min(axis=1)
+        if (further == reached).all():
+            return reached
+        reached = further
+
 
-    The sets of a batch form two sparse matrices with a row for each pair; the
-    overlaps are the row sums of their product, entry by entry. The bound is
-    tested in whole per cent.
+def tile_links(tiles: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect the rows of each tile as all its similar pairs do.
+
+    Takes rows ``component``, ``i``, ``j`` (the tile), ``id`` and ``text``.
     """
     percent = round(similarity * 100)
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
 
-    def make():
-        def of_batch(batch: pa.Array) -> pa.Array:
-            similar = []
-            for at in range(0, len(batch), 500):
-                part = batch[at:at + 500]
-                for x, y in zip(ngram_sets(part.field("a"), n), ngram_sets(part.field("b"), n)):
-                    least = percent * (len(x) + len(y))  # for the overlap times 100 + percent
-                    common = 0
-                    if min(len(x), len(y)) * (100 + percent) >= least:
-                        common = len(np.intersect1d(x, y, assume_unique=True))
-                    similar.append(common > 0 and common * (100 + percent) >= least)
-            return pa.array(similar, pa.bool_())
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for at in range(0, len(batch), 500):
+                    part = batch[at:at + 500]
+                    keys = zip(*(part.column(c).to_pylist() for c in ("component", "i", "j")))
+                    yield from zip(keys, part.column("id").to_pylist(), ngram_sets(part.column("text"), n))
 
-        return of_batch
+        for _, tile in groupby(rows(), key=lambda row: row[0]):
+            _, ids, sets = zip(*tile)
+            reached = linked_rows(list(sets), percent)
+            at = np.flatnonzero(reached != np.arange(len(ids)))
+            if len(at):
+                yield pa.RecordBatch.from_pydict({"a": pa.array([ids[k] for k in at], pa.int64()),
+                                                  "b": pa.array([ids[reached[k]] for k in at], pa.int64())})
 
-    similar = text_function("boolean", make)(F.struct(F.col("text_a").alias("a"), F.col("text_b").alias("b")))
-    return both.withColumn("similar", similar).where("similar").select("a", "b")
+    tile = ["component", "i", "j"]
+    return (tiles.select(*tile, "id", "text").repartition(*tile).sortWithinPartitions(*tile)
+            .mapInArrow(link, "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -169,42 +216,30 @@ def similar_groups(documents: DataFrame, n: int = 4, similarity: float = 0.85, k
     at least ``similarity`` of their union. ``component_id`` is the smallest
     key that a document reaches over links, its own included. Documents without
     words have no n-grams and no links. Rows that repeat a key are kept.
+
+    ``key`` is an integer column. A group of k near copies takes about
+    k / ``TILE_ROWS`` comparisons of each with a tile; equal sets count once.
     """
     rows = stored(documents.select(F.col(key).alias("id"), ngram_rows("text", n, similarity).alias("r"))
                   .select("id", "r.*"), "ngram-rows")
     # Equal sets are one row from here on, under their smallest key.
     classes = rows.where("n > 0").groupBy("n", "low", "high").agg(
         F.min("id").alias("first"), F.first("blocks").alias("blocks"))
-    members = classes.select(F.col("first").alias("id"), "n", F.explode("blocks").alias("block"))
+    members = classes.select(F.col("first").alias("id"), F.explode("blocks").alias("block"))
     shared = members.groupBy("block").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(members.join(shared.select("block", F.col("low").alias("pivot")), "block"), "shared-blocks")
-
-    involved = members.select("id").distinct()
-    texts = stored(documents.select(F.col(key).alias("id"), "text").join(involved, "id")
-                   .dropDuplicates(["id"]), "compared-texts")
-    size_fits = F.least("n", "m") >= F.greatest("n", "m") * similarity
-    sizes = members.select(F.col("id").alias("pivot"), F.col("n").alias("m")).distinct()
-    star = members.where("id <> pivot").select(F.col("id").alias("a"), "pivot", "n").distinct() \
-        .join(sizes, "pivot").where(size_fits).select("a", F.col("pivot").alias("b"))
-    links = stored(overlaps(star, texts, n, similarity), "star-links")
-    found = components(links)
-
-    # What is left: documents of a block that lie in different components.
-    grouped = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    grouped = stored(grouped, "block-components")
-    counted = grouped.groupBy("block", "component").agg(F.count(F.lit(1)).alias("k"))
-    largest = counted.groupBy("block").agg(F.max_by("component", "k").alias("largest"), F.count(F.lit(1)).alias("parts")
-                                           ).where("parts > 1").select("block", "largest")
-    mixed = grouped.join(largest, "block")
-    strays = mixed.where("component <> largest").select(
-        "block", F.col("id").alias("a"), F.col("component").alias("own"), F.col("n").alias("m"))
-    # A pair of two strays comes up twice; one with the largest component, once.
-    pairs = (strays.join(mixed, "block").where((F.col("component") != F.col("own")) & size_fits
-                                               & ((F.col("component") == F.col("largest")) | (F.col("a") > F.col("id"))))
-             .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
-             .join(star, ["a", "b"], "left_anti"))
-    more = overlaps(pairs, texts, n, similarity)
-    found = components(links.unionByName(more))
+    candidates = components(members.join(shared, "block").select(F.col("id").alias("a"), F.col("low").alias("b")))
+    candidates = candidates.unionByName(candidates.select(F.col("component").alias("id"), "component").distinct())
+
+    # A group is dealt into parts, and each two parts meet in one tile.
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_ROWS, F.sum("n") / TILE_NGRAMS)).cast("int")
+    grouped = candidates.join(classes.select(F.col("first").alias("id"), "n"), "id")
+    grouped = grouped.join(grouped.groupBy("component").agg(parts.alias("parts")), "component")
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    placed = grouped.select("id", "component", "parts", own.alias("own"), F.explode(
+        F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).where("own <> other or other = 0 and parts = 1")
+    tiles = documents.select(F.col(key).alias("id"), "text").join(placed.select(
+        "id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), "id")
+    found = components(tile_links(tiles, n, similarity))
 
     named = classes.select("n", "low", "high", "first").join(
         found, F.col("first") == F.col("id"), "left").select("n", "low", "high", F.coalesce("component", "first").alias("component"))
