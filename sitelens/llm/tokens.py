@@ -20,8 +20,10 @@ from sitelens.llm.common import by_size, text_function
 
 # The characters with the Unicode property White_Space, which \s means to the tokenizers.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-WORDS = re.compile(f"[^{WHITE_SPACE}]+")
+# A word of plain letters may also be cut from the punctuation after it.
+_WORD = f"(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[.,;:!?{WHITE_SPACE}]|\\Z)|[^{WHITE_SPACE}]+)"
+PIECES = re.compile(f"[{WHITE_SPACE}]*{_WORD}|[{WHITE_SPACE}]+")
+WORDS = re.compile(_WORD)
 
 #: Characters sent to the encoder at once, and the pieces that a worker remembers.
 BATCH_CHARS = 200_000
