@@ -58,8 +58,7 @@ def drop_widespread_lines(documents: DataFrame, min_sites: int = 10, site: str =
     line is empty; a null text stays null and null sites count as one. Rows
     that repeat a document are treated alike.
     """
-    places = line_places(documents, site, key)
-    # The places are joined once more with the lines found, and only their numbers come back.
+    places = stored(line_places(documents, site, key), "line-places")
     dropped = (places.join(widespread(places, min_sites), "line")
                .where(~F.col("doc").eqNullSafe(F.col("first_doc")))
                .groupBy("doc", "text_hash").agg(F.array_distinct(F.collect_list("at")).alias("dropped_lines")))
