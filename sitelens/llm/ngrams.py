@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 from sitelens.llm.common import stored, text_function
 
-#: N-grams in a block of the largest set of its size class, and blocks compared for each set.
-#: Sets just similar enough agree in a given block in about a third of the cases; that they
-#: agree in none of 40 happens less than once in a million pairs, and far more rarely above that.
+#: N-grams in a block of the largest set of its size class, and how often a pair that is
+#: just similar enough may share none of its blocks. More similar pairs do so far more rarely.
 BLOCK = 7
-BLOCKS = 40
+MISSED = 2e-7
 CLASS_RATIO = 1.5
 
 #: Rows and n-grams on either side of a tile, on average.
@@ -72,20 +71,27 @@ def _size_class(size: int) -> int:
     return int(np.ceil(np.log(size) / np.log(CLASS_RATIO) - 1e-9))
 
 
+def blocks_needed(similarity: float) -> int:
+    """How many blocks of each set must be compared to miss at most ``MISSED`` of the similar pairs."""
+    differing = 2 * (1 - similarity) / (1 + similarity)  # n-grams in one set only, as a share of a set
+    return int(np.ceil(np.log(MISSED) / np.log(1 - np.exp(-BLOCK * differing))))
+
+
 def block_keys(ngrams: np.ndarray, similarity: float) -> np.ndarray:
     """Hashes of whole blocks of a set, in its size class and, near its upper end, in the next one."""
     size = len(ngrams)
     if size < similarity / (1 - similarity):  # one n-gram more or less is already too much
         return np.empty(0, np.uint64)
     keys = []
+    needed = blocks_needed(similarity)
     first = _size_class(size)
     for c in range(first, _size_class(int(size / similarity)) + 1):
         blocks = max(2, int(np.ceil(CLASS_RATIO ** c / BLOCK)) + 1)
-        for deal in range(-(-BLOCKS // blocks)):
+        for deal in range(-(-needed // blocks)):
             salt = _mix(np.array([(c << 20) + deal + 1], np.uint64))
             dealt = _mix(ngrams + salt)
             block = (dealt >> np.uint64(33)) % np.uint64(blocks)
-            used = min(blocks, BLOCKS - deal * blocks)
+            used = min(blocks, needed - deal * blocks)
             chosen = block < used
             total = np.zeros(used, np.uint64)
             np.add.at(total, block[chosen].astype(np.int64), dealt[chosen])
