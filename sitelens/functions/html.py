@@ -39,21 +39,29 @@ _NO_STRING = object()
 
 
 class _Element:
-    __slots__ = ("tag", "children", "only")
+    __slots__ = ("tag", "children", "only", "in_string")
 
     def __init__(self, tag: str):
         self.tag = tag
         self.children = 0
         # The single string this element holds, or _NO_STRING.
         self.only = _NO_STRING
+        self.in_string = False
 
     def add_string(self, text: str) -> None:
+        """Adds text; the parser may report one string in several parts."""
+        if self.in_string:
+            if self.children == 1:
+                self.only += text
+            return
         self.children += 1
         self.only = text if self.children == 1 else _NO_STRING
+        self.in_string = True
 
     def add_element(self, child: "_Element") -> None:
         self.children += 1
         self.only = child.only if self.children == 1 else _NO_STRING
+        self.in_string = False
 
 
 class PageParser(HTMLParser):
@@ -65,14 +73,14 @@ class PageParser(HTMLParser):
         self.title: str | None = None
         self._title_parts: list[str] | None = None
         self._title_done = False
-        self.text = ""
+        self.paragraphs: list[str] = []
         self.hrefs: list[str] = []
 
     # -- tree bookkeeping -------------------------------------------------
     def _close_top(self) -> None:
         element = self.stack.pop()
         if element.tag == "p" and element.only is not _NO_STRING:
-            self.text = " ".join([self.text, element.only]).replace("\xa0", " ").strip()
+            self.paragraphs.append(element.only)
         self.stack[-1].add_element(element)
 
     def _close_through(self, index: int) -> None:
@@ -123,7 +131,11 @@ class PageParser(HTMLParser):
     def handle_data(self, data):
         if self._title_parts is not None:
             self._title_parts.append(data)
-        self.stack[-1].add_string(data)
+        if self.stack[-1].tag not in ("script", "style"):
+            self.stack[-1].add_string(data)
+
+    def handle_comment(self, data):
+        self.stack[-1].in_string = False
 
     def _end_title(self, tag):
         if tag == "title" and self._title_parts is not None:
@@ -137,6 +149,11 @@ class PageParser(HTMLParser):
             self._end_title("title")
         self._close_through(1)
 
+    def text(self) -> str:
+        """The paragraphs that aren't blank, without white space at either end of the whole."""
+        plain = (p.replace("\xa0", " ").rstrip() for p in self.paragraphs)
+        return " ".join(p for p in plain if p).lstrip()
+
 
 def extract_page(html: str | None) -> tuple[str | None, str, list[str]]:
     """(title, text, hrefs) of one HTML page; see the module rules."""
@@ -144,4 +161,4 @@ def extract_page(html: str | None) -> tuple[str | None, str, list[str]]:
     if html:
         parser.feed(html)
     parser.finish()
-    return parser.title, parser.text, parser.hrefs
+    return parser.title, parser.text(), parser.hrefs

@@ -29,7 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.operators.ordering import positions
+from sitelens.operators.ordering import global_positions
+from sitelens.session import checkpointed
 
 MIN_DF = 0.05
 MAX_DF = 0.90
@@ -84,8 +85,8 @@ def vocabulary(dfs: DataFrame, n_sites: int, min_df=MIN_DF, max_df=MAX_DF) -> Da
     sort.
     """
     low, high = df_bounds(n_sites, min_df, max_df)
-    kept = dfs.where((F.col("df") >= F.lit(low)) & (F.col("df") <= F.lit(high))).persist()
-    ordered = positions(kept, [F.col("term")], "term_id")
+    kept = dfs.where((F.col("df") >= F.lit(low)) & (F.col("df") <= F.lit(high)))
+    ordered = global_positions(kept, [F.col("term")], "term_id")
     return ordered.select("term", F.col("term_id").cast("int"), "df", idf_expr("df", n_sites).alias("idf"))
 
 
@@ -119,10 +120,11 @@ def present_ranks(counts: DataFrame) -> DataFrame:
 
 @dataclass
 class TermStatistics:
-    """All term statistics of one corpus, with the shared parts persisted.
+    """All term statistics of one corpus.
 
-    ``tf`` is persisted because every statistic starts from it; N and the
-    vocabulary size are small driver-side numbers.
+    ``tf`` is checkpointed because every statistic starts from it. It isn't
+    cached: a cache would outlive the job and hide rows that are added later.
+    N and the vocabulary size are small driver-side numbers.
     """
 
     tf: DataFrame
@@ -133,7 +135,7 @@ class TermStatistics:
 
     @classmethod
     def build(cls, tokens: DataFrame, sites: DataFrame, min_df=MIN_DF, max_df=MAX_DF) -> "TermStatistics":
-        tf = term_frequency(tokens).persist()
+        tf = checkpointed(term_frequency(tokens))
         sites = sites.select("site", "date")
         n_sites = sites.count()
         return cls(tf, sites, n_sites, min_df, max_df)
@@ -154,10 +156,9 @@ class TermStatistics:
         """The vocabulary; raises :class:`EmptyVocabularyError` when empty."""
         if self._vocab is None:
             vocab = vocabulary(document_frequency(self.tf), self.n_sites, self.min_df, self.max_df)
-            vocab = vocab.persist()
+            vocab = checkpointed(vocab)
             size = vocab.count()
             if size == 0:
-                vocab.unpersist()
                 raise EmptyVocabularyError(
                     f"no term has a document frequency in [{self.min_df}, {self.max_df}] of {self.n_sites} sites")
             self._vocab, self._vocab_size = vocab, size
@@ -211,11 +212,6 @@ class TermStatistics:
             F.coalesce("present_rank", F.col("last_rank") + 1).cast("bigint").alias("rank"),
         )
 
-    def unpersist(self) -> None:
-        self.tf.unpersist()
-        if self._vocab is not None:
-            self._vocab.unpersist()
-
 
 def top_by(df: DataFrame, group: str, n: int, *order) -> DataFrame:
     """The first ``n`` rows of each ``group`` under ``order``, with ``position``.

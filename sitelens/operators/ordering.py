@@ -15,9 +15,6 @@ from sitelens.session import checkpointed
 
 # monotonically_increasing_id() puts the partition index above bit 33.
 _PARTITION_SHIFT = 33
-# Up to this many rows, one task numbers them faster than a distributed sort
-# with its checkpoint; beyond it the distributed sort is used.
-SINGLE_TASK_ROWS = 1_000_000
 
 
 def global_positions(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
@@ -39,23 +36,14 @@ def global_positions(df: DataFrame, order: list[Column | str], name: str = "posi
     return joined.select(*[F.col(c) for c in df.columns], (F.col("_offset") + inside).alias(name))
 
 
-def positions(df: DataFrame, order: list[Column | str], name: str = "position",
-              rows: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """:func:`global_positions`, or a window in one task when ``df`` has at
-    most ``single_task_rows`` rows (``rows``, counted when not given)."""
-    rows = df.count() if rows is None else rows
-    if rows > single_task_rows:
-        return global_positions(df, order, name)
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)) - 1)
-
-
-def dense_rank_desc(df: DataFrame, column: str, name: str = "rank",
-                    single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def dense_rank_desc(df: DataFrame, column: str, name: str = "rank") -> DataFrame:
     """``df`` with ``name``: the dense rank from 1 of ``column``, largest first.
 
     Only the distinct values are ordered; each row then joins its value's rank.
+    The rows are stored first: a sum of fractions that was worked out twice
+    might differ in its last digit, and a row would miss its rank.
     """
-    values = df.select(column).distinct().persist()
-    ranks = positions(values, [F.col(column).desc()], "_pos", single_task_rows=single_task_rows).select(
+    df = checkpointed(df)
+    ranks = global_positions(df.select(column).distinct(), [F.col(column).desc()], "_pos").select(
         column, (F.col("_pos") + 1).alias(name))
     return df.join(ranks, column)

@@ -1,17 +1,13 @@
 """Approximate term and crawl statistics in bounded memory.
 
-* distinct counts use Spark's HyperLogLog++ aggregate (``approx_count_distinct``),
-  whose buffer per group has a fixed size set by the relative error;
-* heavy terms use Misra-Gries summaries, built per partition and merged,
-  so no task holds more than a fixed number of counters plus one batch;
+* distinct counts use HyperLogLog: one of fixed size for each site or origin, and
+  for terms, most of which are rare, sketches that start small and grow;
+* heavy terms use Spark's frequent-items sketch (``approx_top_k``);
 * quantiles use Spark's Greenwald-Khanna based ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +22,14 @@ QUANTILE_PROBABILITIES = (0.5, 0.75, 0.9, 0.95, 0.99, 0.999)
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_document_frequency(tokens: DataFrame, n_sites: int, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_document_frequency(tokens: DataFrame, n_sites: int) -> DataFrame:
     """term, df_approx, n_sites: estimated number of sites using each term.
 
     No (site, term) distinct set is built: each term's sites go into one
     HyperLogLog sketch, merged across partitions.
     """
     return tokens.groupBy("term").agg(
-        F.greatest(F.approx_count_distinct("site", rsd), F.lit(1)).cast("bigint").alias("df_approx")
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("site")), F.lit(1)).cast("bigint").alias("df_approx")
     ).withColumn("n_sites", F.lit(n_sites).cast("bigint"))
 
 
@@ -63,51 +59,19 @@ def approx_crawl_distinct_urls(responses: DataFrame, rsd: float = DISTINCT_RSD)
     )
 
 
-def _reduce_summary(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most ``capacity`` counters by
-    subtracting the (capacity+1)-th largest count from every counter."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counts = batch["term"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            summary = _reduce_summary(summary, capacity)
-        # The row with a null term carries the partition's token count.
-        terms = [None] + [str(t) for t in summary.index]
-        yield pd.DataFrame({"term": terms, "count": [seen] + [int(c) for c in summary.values]})
-
-    return summarise
-
-
 def approx_heavy_terms(tokens: DataFrame, share: float = 0.001) -> DataFrame:
     """term, count_approx for terms holding at least ``share`` of all tokens.
 
-    Each partition keeps a Misra-Gries summary of ``capacity`` counters,
-    which undercounts a term by at most the partition's tokens over
-    ``capacity + 1``. Summed over partitions the undercount is at most
-    T / (capacity + 1) < share·T / 4, so reporting every term whose summed
-    estimate reaches 3/4·share·T finds every term at or above share·T and
-    none below share·T / 2, and each estimate is within share·T / 4 of
-    the exact count. The tokens are read once; the summaries (at most
-    ``capacity`` rows per partition) are kept to read T from them.
+    One pass with Spark's frequent-items sketch. It tracks 64 / ``share`` terms,
+    so that each count is right to well within a quarter of ``share``. A term
+    is reported from three quarters of ``share`` on: none at or above the share
+    is missed, and none below half of it appears.
     """
-    capacity = int(4 / share)
-    summaries = tokens.select("term").mapInPandas(_misra_gries(capacity), "term string, count long")
-    merged = summaries.groupBy("term").agg(F.sum("count").alias("count_approx")).persist()
-    total = merged.where(F.col("term").isNull()).first()
-    threshold = 0.75 * share * (total["count_approx"] if total else 0)
-    return merged.where(F.col("term").isNotNull() & (F.col("count_approx") >= F.lit(threshold))).select(
-        "term", F.col("count_approx").cast("bigint").alias("count_approx"))
+    most = int(2 / share)
+    found = tokens.agg(F.expr(f"approx_top_k(term, {most}, {32 * most})").alias("top"), F.count("term").alias("total"))
+    return (found.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= 0.75 * share * F.col("total"))
+            .select(F.col("t.item").alias("term"), F.col("t.count").cast("bigint").alias("count_approx")))
 
 
 def approx_quantiles(values: DataFrame, column: str, probabilities=QUANTILE_PROBABILITIES,

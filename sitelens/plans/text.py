@@ -197,6 +197,21 @@ def corpus_top_terms(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
                          F.col("total").cast("bigint"), F.col("df").cast("bigint"))
 
 
+def site_term_history(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent terms of each site at each stored crawl date.
+
+    Each crawl of a site is counted on its own, so a site whose wording moves
+    shows it from one date to the next. ``rtf`` is the term's share of the
+    crawl's tokens.
+    """
+    crawls = tables.raw_pages(spark, root).withColumn("main", F.struct("main", "date"))
+    tf = feat.term_frequency(docs.page_tokens(crawls, stopword_list(spark, root)))
+    shares = tf.withColumn("rtf", F.col("tf") / F.sum("tf").over(Window.partitionBy("site")))
+    top = feat.top_by(shares, "site", n, F.col("tf").desc(), "term")
+    return top.select("site.main", "site.date", F.col("position").cast("int"), "term", F.col("tf").cast("bigint"),
+                      "rtf").withColumnRenamed("main", "site")
+
+
 # An example keyword query: terms of the bundled sample crawl that a quarter
 # to a half of its sites use. Pass your own words to term_search.
 DEFAULT_QUERY = ("kleaquyr", "drydoutryrk", "liotond", "pytan")

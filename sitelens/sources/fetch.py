@@ -29,6 +29,8 @@ from sitelens.functions.urls import url_origin
 
 # Seconds to wait for an answer, as the original crawler did.
 TIMEOUT = 3.0
+# Seconds between two requests to one host.
+HOST_DELAY = 1.0
 
 # A transport takes (url, timeout) and returns (status, body); it raises on
 # a failed request.
@@ -64,17 +66,17 @@ def _fetcher(transport: Transport, timeout: float, host_delay: float):
                 out["status"].append(status)
                 out["body"].append(body)
                 out["error"].append(error)
-                out["fetched_at"].append(datetime.now(timezone.utc).replace(tzinfo=None))
+                out["fetched_at"].append(datetime.now(timezone.utc))
             frame = pd.DataFrame(out)
             frame["status"] = frame["status"].astype("Int32")
-            frame["fetched_at"] = pd.to_datetime(frame["fetched_at"])
+            frame["fetched_at"] = pd.to_datetime(frame["fetched_at"], utc=True)
             yield frame
 
     return fetch
 
 
 def fetch_live(urls: DataFrame, transport: Transport = urllib_transport, timeout: float = TIMEOUT,
-               host_delay: float = 0.0, partitions: int | None = None) -> DataFrame:
+               host_delay: float = HOST_DELAY, partitions: int | None = None) -> DataFrame:
     """fetch_id, url, status, body, error, fetched_at, logged_at for each distinct URL.
 
     ``urls`` has a ``url`` column. URLs without an origin are not requested.
@@ -99,7 +101,7 @@ def fetch_live(urls: DataFrame, transport: Transport = urllib_transport, timeout
 
 
 def fetch_robots_live(seeds: DataFrame, transport: Transport = urllib_transport, timeout: float = TIMEOUT,
-                      host_delay: float = 0.0) -> DataFrame:
+                      host_delay: float = HOST_DELAY) -> DataFrame:
     """The robots file of every seed origin, as robots_files rows."""
     origins = seeds.where("valid").select("origin").distinct()
     urls = origins.select(F.concat("origin", F.lit("/robots.txt")).alias("url"))

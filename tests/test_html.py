@@ -27,6 +27,9 @@ def test_title(html, title):
     ("<div><p>inside</div><p>after</p>", "inside after"),
     ("<script>var t = '<p>not a paragraph</p>';</script><p>real</p>", "real"),
     ("<p><b><i>deep</i></b></p>", "deep"),
+    ("<p>5 < 6 apples</p><p>a<!-- c -->b</p>", "5 < 6 apples"),
+    ("<p><script>var a=1;</script></p><p><style>p {}</style></p><p>seen</p>", "seen"),
+    ("<p> first </p><p>\xa0</p><p>  second </p>", "first   second"),
     ("<p>Größe Москва</p>", "Größe Москва"),
     ("<body>no paragraphs</body>", ""),
 ])

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from sitelens.operators.ordering import dense_rank_desc, global_positions, positions
+from sitelens.operators.ordering import dense_rank_desc, global_positions
 
 
 def test_positions_follow_the_global_order(spark):
@@ -28,16 +28,6 @@ def test_empty_input(spark):
     assert global_positions(df, [F.col("term")]).count() == 0
 
 
-def test_single_task_and_distributed_positions_agree(spark):
-    df = spark.createDataFrame([(f"t{i:04d}",) for i in range(500)], "term string").repartition(7)
-    small = {r["term"]: r["p"] for r in positions(df, [F.col("term")], "p").collect()}
-    large = {r["term"]: r["p"] for r in positions(df, [F.col("term")], "p", single_task_rows=10).collect()}
-    assert small == large == {f"t{i:04d}": i for i in range(500)}
-
-
-def test_dense_rank_distributed_path(spark):
-    values = [3.5, 1.0, 3.5, 2.25, 1.0, 9.0, 2.25, 2.25]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, score double").repartition(3)
-    got = {r["id"]: r["rank"] for r in dense_rank_desc(df, "score", single_task_rows=1).collect()}
-    distinct = sorted(set(values), reverse=True)
-    assert got == {i: distinct.index(v) + 1 for i, v in enumerate(values)}
+def test_ranks_of_scores_that_change_when_worked_out_again(spark):
+    df = spark.range(200).select("id", F.rand().alias("score"))
+    assert dense_rank_desc(df, "score").count() == 200

@@ -27,7 +27,6 @@ def test_statistics_do_not_depend_on_partitioning(spark, odd):
         stats = _stats(raw.repartition(parts), words)
         rows = stats.dense_features().collect()
         results.append(sorted((r["site"], r["term"], r["tf"], r["rank"], round(r["tfidf"], 12)) for r in rows))
-        stats.unpersist()
     assert results[0] == results[1]
 
 

@@ -2,10 +2,8 @@
 
 import bisect
 
-import pandas as pd
 from pyspark.sql import functions as F
 
-from sitelens.operators.sketches import _reduce_summary
 from sitelens.plans import approx, crawl, text
 from sitelens.plans.text import Corpus
 
@@ -45,9 +43,8 @@ def test_heavy_terms_bounds(spark, small):
     assert all(abs(c - counts[t]) <= 0.0005 * total for t, c in got.items())
 
 
-def test_heavy_terms_with_tiny_summaries(spark):
-    # Made-up skewed token stream over many partitions with a large share,
-    # so every partition's summary has to drop counters.
+def test_heavy_terms_with_many_rare_terms(spark):
+    # A skewed token stream, made up for the test.
     terms = ["hot"] * 400 + ["warm"] * 150 + [f"cold{i}" for i in range(450)]
     raw = spark.createDataFrame([(t,) for t in terms], "term string").repartition(7)
     from sitelens.operators.sketches import approx_heavy_terms
@@ -58,12 +55,6 @@ def test_heavy_terms_with_tiny_summaries(spark):
     assert abs(got["warm"] - 150) <= 0.025 * len(terms)
 
 
-def test_misra_gries_reduction_keeps_capacity():
-    counts = pd.Series({"a": 10, "b": 5, "c": 3, "d": 1})
-    reduced = _reduce_summary(counts, 2)
-    assert reduced.to_dict() == {"a": 7, "b": 2}
-
-
 def test_df_quantiles_rank_bound(spark, small):
     dfs = sorted(r["df"] for r in text.document_frequency(spark, small).collect())
     n = len(dfs)
