@@ -7,7 +7,7 @@ cut into blocks of a few n-grams: two sets that are similar enough differ in so
 few n-grams that some blocks must be equal in both. Documents connected by
 equal blocks form a group, and only rows of one group are multiplied: in tiles
 of bounded size, each in one task, which reports how its rows hang together
-rather than every pair.
+rather than every pair. Rows that hang together already are not multiplied again.
 """
 
 from __future__ import annotations
@@ -215,6 +215,40 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _dealt(rows: DataFrame, parts: str, own: str) -> DataFrame:
+    """``rows`` with the number of tile-sized parts of their ``component`` and the part that each is in."""
+    needed = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_ROWS, F.sum("n") / TILE_NGRAMS)).cast("int")
+    return rows.join(rows.groupBy("component").agg(needed.alias(parts)), "component").withColumn(
+        own, F.pmod(F.xxhash64("id", F.lit(own)), F.col(parts)).cast("int"))
+
+
+def _first_tiles(grouped: DataFrame) -> DataFrame:
+    """Every part of a group in a tile with the group's first part, so most rows are read once."""
+    tiles = F.when(F.col("own") == 0, F.sequence(F.least(F.lit(1), F.col("parts") - 1), F.col("parts") - 1)
+                   ).otherwise(F.array("own"))
+    return grouped.select("id", "component", F.lit(0).alias("i"), F.explode(tiles).alias("j"))
+
+
+def _remaining_tiles(grouped: DataFrame, found: DataFrame) -> DataFrame:
+    """Tiles for the rows that the first tiles have not linked to most of their group.
+
+    Each such row meets every row of its group. Two rows that hang together
+    already need not meet.
+    """
+    named = (grouped.where("parts > 1").join(found.withColumnRenamed("component", "linked"), "id", "left")
+             .withColumn("linked", F.coalesce("linked", "id")))
+    sizes = named.groupBy("component", "linked").agg(F.count(F.lit(1)).alias("size"))
+    most = sizes.groupBy("component").agg(F.max_by("linked", F.struct("size", "linked")).alias("most"))
+    named = named.join(most, "component")
+    apart = _dealt(named.where("linked <> most"), "rest_parts", "rest_own").select("id", "component", "rest_parts", "rest_own")
+    groups = apart.select("component", "rest_parts").distinct()
+    across = named.join(groups, "component").select(
+        "id", "component", F.explode(F.sequence(F.lit(0), F.col("rest_parts") - 1)).alias("i"), F.col("own").alias("j"))
+    along = apart.join(grouped.select("component", "parts").distinct(), "component").select(
+        "id", "component", F.col("rest_own").alias("i"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("j"))
+    return across.unionByName(along).distinct()
+
+
 def similar_groups(documents: DataFrame, n: int = 4, similarity: float = 0.85, key: str = "doc_id") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -223,8 +257,10 @@ def similar_groups(documents: DataFrame, n: int = 4, similarity: float = 0.85, k
     key that a document reaches over links, its own included. Documents without
     words have no n-grams and no links. Rows that repeat a key are kept.
 
-    ``key`` is an integer column. A group of k near copies takes about
-    k / ``TILE_ROWS`` comparisons of each with a tile; equal sets count once.
+    ``key`` is an integer column. Equal sets are compared once. The rows of a
+    large group are first compared with each other in parts of ``TILE_ROWS``
+    and with one part of the group. Only rows that this leaves apart from most
+    of the group are compared with all of it.
     """
     rows = stored(documents.select(F.col(key).alias("id"), ngram_rows("text", n, similarity).alias("r"))
                   .select("id", "r.*"), "ngram-rows")
@@ -236,16 +272,15 @@ def similar_groups(documents: DataFrame, n: int = 4, similarity: float = 0.85, k
     candidates = components(members.join(shared, "block").select(F.col("id").alias("a"), F.col("low").alias("b")))
     candidates = candidates.unionByName(candidates.select(F.col("component").alias("id"), "component").distinct())
 
-    # A group is dealt into parts, and each two parts meet in one tile.
-    parts = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_ROWS, F.sum("n") / TILE_NGRAMS)).cast("int")
+    texts = documents.select(F.col(key).alias("id"), "text")
     grouped = candidates.join(classes.select(F.col("first").alias("id"), "n"), "id")
-    grouped = grouped.join(grouped.groupBy("component").agg(parts.alias("parts")), "component")
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    placed = grouped.select("id", "component", "parts", own.alias("own"), F.explode(
-        F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).where("own <> other or other = 0 and parts = 1")
-    tiles = documents.select(F.col(key).alias("id"), "text").join(placed.select(
-        "id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), "id")
-    found = components(tile_links(tiles, n, similarity))
+    grouped = stored(_dealt(grouped, "parts", "own"), "candidate-groups")
+    near = tile_links(texts.join(_first_tiles(grouped), "id"), n, similarity)
+    found = components(near)
+    rest = stored(_remaining_tiles(grouped, found), "remaining-tiles")
+    if not rest.isEmpty():
+        more = tile_links(texts.join(rest, "id"), n, similarity)
+        found = components(more.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
     named = classes.select("n", "low", "high", "first").join(
         found, F.col("first") == F.col("id"), "left").select("n", "low", "high", F.coalesce("component", "first").alias("component"))
