@@ -104,8 +104,8 @@ def drop_stopwords(tokens, words: Iterable[str]) -> Column:
     """Drop tokens equal to one of ``words``; order and repeats stay.
 
     The words become one literal set that Catalyst turns into a hash
-    lookup. Callers pass a list of checked size (see
-    :func:`sitelens.sources.stopwords.bounded_word_list`).
+    lookup. :func:`sitelens.sources.stopwords.word_list` gives a list of
+    checked size.
     """
     words = sorted(set(words))
     if not words:

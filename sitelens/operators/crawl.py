@@ -128,36 +128,6 @@ def crawl_rows(seed_pages: DataFrame, link_pages: DataFrame) -> DataFrame:
     return rows.orderBy("main", "url")
 
 
-def crawl(seeds: DataFrame, robots: DataFrame, responses: DataFrame, rules: DataFrame) -> DataFrame:
-    """The whole depth-one crawl as one lazy plan (default mode).
-
-    :mod:`sitelens.plans.crawl` runs the same steps as a job that stores
-    each round before the next one branches on it.
-    """
-    allowed = allowed_seeds(seeds, rules, robots)
-    seed_pages = fetch_pages(allowed, responses)
-    frontier = crawl_frontier(allowed_links(seed_pages, rules), seeds)
-    link_pages = fetch_pages(frontier, responses)
-    return crawl_rows(seed_pages, link_pages)
-
-
-def crawl_compat(seeds: DataFrame, responses: DataFrame, rules_compat: DataFrame) -> DataFrame:
-    """The crawl as the original scripts run it.
-
-    Repeated seed lines are fetched again (each fetch sees the same stored
-    response), and link URLs are de-duplicated among themselves but not
-    against seeds, so a URL can give several rows.
-    """
-    lines = allowed_seeds_compat(seeds, rules_compat)
-    seed_pages = fetch_pages(lines.select("url").distinct(), responses)
-    links = allowed_links_compat(seed_pages, rules_compat)
-    frontier = links.select(F.col("link_url").alias("url")).distinct()
-    link_pages = fetch_pages(frontier, responses)
-    seed_rows = page_records(seed_pages).join(lines.select("url"), "url").select(
-        "main", "url", "title", "text", "date")
-    return seed_rows.unionByName(page_records(link_pages)).orderBy("main", "url")
-
-
 def crawl_outcomes(seeds: DataFrame, allowed: DataFrame, frontier: DataFrame,
                    responses: DataFrame, seed_pages: DataFrame | None = None) -> DataFrame:
     """One row per seed URL and per second-round link URL with its outcome.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sitelens.functions import text as tx
 
 # Page order inside a site document.
-PAGE_ORDER = ["url", "date", "title", "text"]
+PAGE_ORDER = ["url", "date", "copy"]
 
 
 def sites(raw: DataFrame) -> DataFrame:
@@ -37,21 +37,20 @@ def _pages(raw: DataFrame) -> DataFrame:
 
 
 def _numbered_pages(raw: DataFrame) -> DataFrame:
-    """Pages with ``page``, their number from 1 in document order within the site.
+    """Pages with ``copy``, which tells apart the rows of one URL and date, in the order of their text.
 
-    The numbering sorts each site's pages where the site's rows meet after
-    one shuffle by site (spilling to disk if needed), so later steps carry a
-    small integer instead of the page's text to keep document order; the
-    grouping by site that follows reuses that shuffle.
+    ``url``, ``date`` and ``copy`` then give a page's place in its site's
+    document. Rows meet by URL and date only, so a large site stays spread
+    over many tasks until its pages have been cleaned.
     """
-    order = Window.partitionBy("site").orderBy(*PAGE_ORDER)
-    return _pages(raw).withColumn("page", F.row_number().over(order))
+    same_page = Window.partitionBy("site", "url", "date").orderBy("title", "text")
+    return _pages(raw).withColumn("copy", F.row_number().over(same_page))
 
 
 def site_documents(raw: DataFrame) -> DataFrame:
     """site, text, date: every title in page order, then every text, with
     line breaks normalised in each piece and pieces joined by one space."""
-    page = F.struct("page", tx.normalize_breaks("title").alias("title"), tx.normalize_breaks("text").alias("text"))
+    page = F.struct(*PAGE_ORDER, tx.normalize_breaks("title").alias("title"), tx.normalize_breaks("text").alias("text"))
     docs = _numbered_pages(raw).groupBy("site").agg(
         F.array_sort(F.collect_list(page)).alias("pages"), F.min("date").alias("date"))
     pieces = F.concat(F.transform("pages", lambda p: p["title"]), F.transform("pages", lambda p: p["text"]))
@@ -63,22 +62,18 @@ def document_word_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("site", tx.word_tokens("text").alias("tokens"))
 
 
-def site_clean_tokens(raw: DataFrame, stopwords: list[str] | DataFrame, compat: bool = False) -> DataFrame:
+def site_clean_tokens(raw: DataFrame, stopwords: list[str], compat: bool = False) -> DataFrame:
     """site, tokens, date: the cleaned token list of every site, empty sites included.
 
-    Each page piece is cleaned where it is stored, and only the cleaned
+    Pages are cleaned before their site's rows meet, so only the cleaned
     token arrays are brought together per site, in document order.
-    ``stopwords`` is a checked-size list, removed inside the projection, or
-    a DataFrame with a ``word`` column, removed with a join.
     """
-    if isinstance(stopwords, DataFrame):
-        return _site_clean_tokens_joined(raw, stopwords, compat)
     cleaned = _numbered_pages(raw).select(
-        "site", "date", "page",
+        "site", *PAGE_ORDER,
         tx.text_clean_tokens("title", stopwords, compat).alias("title_tokens"),
         tx.text_clean_tokens("text", stopwords, compat).alias("text_tokens"),
     )
-    page = F.struct("page", "title_tokens", "text_tokens")
+    page = F.struct(*PAGE_ORDER, "title_tokens", "text_tokens")
     per_site = cleaned.groupBy("site").agg(
         F.array_sort(F.collect_list(page)).alias("pages"), F.min("date").alias("date"))
     tokens = F.concat(
@@ -88,56 +83,23 @@ def site_clean_tokens(raw: DataFrame, stopwords: list[str] | DataFrame, compat:
     return per_site.select("site", tokens.alias("tokens"), "date")
 
 
-def _site_clean_tokens_joined(raw: DataFrame, stopwords: DataFrame, compat: bool) -> DataFrame:
-    """site_clean_tokens with stop words removed by an anti-join on the token.
-
-    Pages are first numbered in document order within their site (repeated
-    identical pages get distinct numbers), so a token row carries only small
-    integers for its place: the piece (titles before texts), the page number
-    and its position in the piece.
-    """
-    pages = _numbered_pages(raw)
-    pieces = F.concat(
-        F.transform(tx.text_tokens_before_stopwords("title", compat),
-                    lambda t: F.struct(F.lit(0).alias("piece"), t.alias("token"))),
-        F.transform(tx.text_tokens_before_stopwords("text", compat),
-                    lambda t: F.struct(F.lit(1).alias("piece"), t.alias("token"))),
-    )
-    tokens = pages.select("site", "page", F.posexplode(pieces).alias("pos", "entry"))
-    tokens = tokens.select("site", "page", "pos", "entry.piece", "entry.token")
-    words = stopwords.select(F.col("word").alias("token")).distinct()
-    kept = tokens.join(words, "token", "left_anti").where(tx.is_clean_after_stopwords("token"))
-    place = F.struct("piece", "page", "pos", "token")
-    per_site = kept.groupBy("site").agg(F.array_sort(F.collect_list(place)).alias("entries"))
-    site_rows = sites(raw).join(per_site, "site", "left")
-    ordered = F.coalesce(F.transform("entries", lambda e: e["token"]), F.array().cast("array<string>"))
-    return site_rows.select("site", ordered.alias("tokens"), "date")
-
-
 def token_table(raw: DataFrame, stopwords: list[str], compat: bool = False) -> DataFrame:
     """The stored token table: site, text (cleaned tokens joined by spaces), date."""
     return site_clean_tokens(raw, stopwords, compat).select(
         "site", tx.token_text("tokens").alias("text"), "date")
 
 
-def page_tokens(raw: DataFrame, stopwords: list[str] | DataFrame, compat: bool = False) -> DataFrame:
+def page_tokens(raw: DataFrame, stopwords: list[str], compat: bool = False) -> DataFrame:
     """site, term: one row per cleaned token of every page, in no order.
 
     This is the scalable input of all term statistics: it is a narrow
-    projection of the raw table, with no per-site grouping. A stop-word
-    DataFrame (too large for a literal set) is removed with an anti-join.
+    projection of the raw table, with no per-site grouping.
     """
     # Tokens never span white space, so a page's title and text joined by a
     # space give the same tokens as the two pieces apart, with one cleaning
     # expression instead of two.
     page_text = F.concat_ws(" ", "title", "text")
     pages = _pages(raw).select("site", page_text.alias("page_text"))
-    if isinstance(stopwords, DataFrame):
-        tokens = tx.text_tokens_before_stopwords("page_text", compat)
-        exploded = pages.select("site", F.explode(tokens).alias("term"))
-        words = stopwords.select(F.col("word").alias("term")).distinct()
-        kept = exploded.join(words, "term", "left_anti").where(tx.is_clean_after_stopwords("term"))
-        return kept.select("site", "term")
     tokens = tx.text_clean_tokens("page_text", stopwords, compat)
     return pages.select("site", F.explode(tokens).alias("term"))
 

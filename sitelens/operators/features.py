@@ -187,30 +187,38 @@ class TermStatistics:
     def dense_features(self) -> DataFrame:
         """One row per site and vocabulary term (N × V rows).
 
-        Each site row is expanded over the term ids, the term columns come
-        from the vocabulary by term id, and the present terms' values from
-        the sparse rows; absent terms get tf, rtf and tfidf 0 and the rank
-        after the site's last present rank.
+        Absent terms get tf, rtf and tfidf 0 and the rank after the site's
+        last present rank.
         """
-        vocab = self.vocabulary().select("term_id", "term", "df", "idf")
-        sparse = self.sparse_features()
-        last = sparse.groupBy("site").agg(F.max("rank").alias("last_rank"))
-        grid = (
-            self.sites.join(last, "site", "left")
-            .select("site", "date", F.coalesce("last_rank", F.lit(0)).alias("last_rank"),
-                    F.explode(F.sequence(F.lit(0), F.lit(self.vocabulary_size - 1))).alias("term_id"))
-            .join(vocab, "term_id")
-        )
-        present = sparse.select("site", "term", "tf", "rtf", "tfidf", F.col("rank").alias("present_rank"))
-        dense = grid.join(present, ["site", "term"], "left")
-        return dense.select(
-            "site", "date", "term",
-            F.coalesce("tf", F.lit(0)).cast("bigint").alias("tf"),
-            F.coalesce("rtf", F.lit(0.0)).alias("rtf"),
-            F.col("df").cast("bigint").alias("df"), "idf",
-            F.coalesce("tfidf", F.lit(0.0)).alias("tfidf"),
-            F.coalesce("present_rank", F.col("last_rank") + 1).cast("bigint").alias("rank"),
-        )
+        dense = self._dense(self.sparse_features().drop("date", "df", "idf"), ["tf", "rtf", "tfidf"], ["df", "idf"])
+        return dense.select("site", "date", "term", "tf", "rtf", F.col("df").cast("bigint").alias("df"), "idf", "tfidf", "rank")
+
+    def dense_ranks(self) -> DataFrame:
+        """site, term, tf, rank for every site and vocabulary term."""
+        counts = self.tf.join(self.vocabulary().select("term"), "term")
+        return self._dense(present_ranks(counts), ["tf"], []).select("site", "term", "tf", "rank")
+
+    def _dense(self, present: DataFrame, values: list[str], term_columns: list[str]) -> DataFrame:
+        """``present`` with a row for each absent term: ``values`` 0 and the next rank.
+
+        A site's present terms are packed into one row, which is then expanded
+        in place, so the N × V rows are never shuffled. The vocabulary is sent
+        to the tasks: with a share as ``min_df`` it has at most 1 / ``min_df``
+        times the terms of an average site.
+        """
+        vocab = self.vocabulary()
+        types = {f.name: f.dataType for f in present.schema.fields}
+        entries = present.join(vocab.select("term", "term_id"), "term").groupBy("site").agg(
+            F.collect_list(F.struct("term_id", *values, "rank")).alias("present"), F.max("rank").alias("last"))
+        ids = F.coalesce(F.transform("present", lambda p: p["term_id"]), F.array().cast("array<int>"))
+        absent = F.transform(
+            F.array_except(F.sequence(F.lit(0), F.lit(self.vocabulary_size - 1)), ids),
+            lambda i: F.struct(i.alias("term_id"), *[F.lit(0).cast(types[v]).alias(v) for v in values],
+                               (F.coalesce("last", F.lit(0)) + 1).cast("bigint").alias("rank")))
+        cells = F.when(F.col("present").isNull(), absent).otherwise(F.concat("present", absent))
+        grid = self.sites.join(entries, "site", "left").select("site", "date", F.explode(cells).alias("cell"))
+        return grid.select("site", "date", "cell.*").join(
+            F.broadcast(vocab.select("term_id", "term", *term_columns)), "term_id")
 
 
 def top_by(df: DataFrame, group: str, n: int, *order) -> DataFrame:

@@ -51,30 +51,22 @@ def crawl_site_summary(responses: DataFrame, records: DataFrame) -> DataFrame:
 def site_link_counts(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """origin, anchors, internal, fetched, broken over the successful pages.
 
-    ``pages`` are extracted current successful pages (url, hrefs). Internal
-    link URLs are made distinct per origin before they meet the fetch log,
-    and the log is reduced to one current row per URL first, so the join
-    is between two de-duplicated URL sets.
+    ``pages`` are extracted current successful pages (url, hrefs) and are
+    read once: links are counted by origin and URL before they meet the fetch
+    log, which is first reduced to one current row per URL.
     """
-    with_origin = pages.select(url_origin("url").alias("origin"), "hrefs")
-    anchors = with_origin.groupBy("origin").agg(F.sum(F.size("hrefs")).cast("bigint").alias("anchors"))
-    links = (
-        with_origin.select("origin", F.explode("hrefs").alias("href"))
-        .where(is_internal_href("href"))
-        .select("origin", F.concat("origin", "href").alias("link_url"))
-        .distinct()
-    )
+    origin = url_origin("url")
+    hrefs = pages.select(origin.alias("origin"), F.explode_outer("hrefs").alias("href"))
+    link = F.when(is_internal_href("href"), F.concat("origin", "href"))
+    links = hrefs.groupBy("origin", link.alias("link_url")).agg(F.count("href").alias("anchors"))
     current = latest_responses(responses, ["url", "status", "error"]).select(
         F.col("url").alias("link_url"), F.lit(True).alias("seen"), is_success().alias("ok"))
-    linked = links.join(current, "link_url", "left").groupBy("origin").agg(
-        F.count(F.lit(1)).alias("internal"),
+    return links.join(current, "link_url", "left").groupBy("origin").agg(
+        F.sum("anchors").cast("bigint").alias("anchors"),
+        F.count("link_url").alias("internal"),
         _count_when(F.col("seen").isNotNull()).alias("fetched"),
         _count_when(F.col("seen").isNotNull() & ~F.col("ok")).alias("broken"),
     )
-    return anchors.join(linked, "origin", "left").select(
-        "origin", "anchors",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("internal", "fetched", "broken")],
-    )
 
 
 def daily_fetch_volume(responses: DataFrame) -> DataFrame:

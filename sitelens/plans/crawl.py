@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from sitelens.operators import crawl as ops
 from sitelens.operators import pages as page_ops
-from sitelens.operators.responses import latest_responses
 from sitelens.operators.robots import robots_block_report as block_report
 from sitelens.operators.robots import robots_rules as rules_of
+from sitelens.session import checkpointed
 from sitelens.sources import seeds as seed_source
 from sitelens.sources import tables
 
@@ -54,11 +54,6 @@ def allowed_seeds(spark: SparkSession, root: str) -> DataFrame:
     return ops.allowed_seeds(seeds, rules_of(robots), robots)
 
 
-def latest_responses_table(spark: SparkSession, root: str) -> DataFrame:
-    """One current response per URL."""
-    return latest_responses(tables.page_responses(spark, root))
-
-
 def page_extract(spark: SparkSession, root: str) -> DataFrame:
     """Title and paragraph text of every current successful page."""
     return page_ops.page_extract(page_ops.successful_pages(tables.page_responses(spark, root)))
@@ -107,7 +102,8 @@ def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
 def crawl_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Why each seed or second-round link gave a raw row or not."""
     seeds, responses, rules, allowed, seed_pages = _seed_round(spark, root)
-    frontier = ops.crawl_frontier(ops.allowed_links(seed_pages, rules), seeds)
+    seed_pages = checkpointed(seed_pages)  # each page is parsed once
+    frontier = checkpointed(ops.crawl_frontier(ops.allowed_links(seed_pages, rules), seeds))
     return ops.crawl_outcomes(seeds, allowed, frontier, responses, seed_pages)
 
 
@@ -125,17 +121,6 @@ def prefer_locale(spark: SparkSession, root: str, suffix: str = "/de") -> DataFr
     return ops.prefer_locale(allowed, responses, suffix)
 
 
-def crawl_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The default-mode crawl as one lazy plan (no storage)."""
-    seeds, robots, responses = _inputs(spark, root)
-    return ops.crawl(seeds, robots, responses, rules_of(robots))
-
-
-def crawl_rows_compat(spark: SparkSession, root: str) -> DataFrame:
-    """The original crawler's behaviour as one lazy plan (no storage)."""
-    seeds, robots, responses = _inputs(spark, root)
-    return ops.crawl_compat(seeds, responses, rules_of(robots, compat=True))
-
 # DuckDB statements of the same results over the input tables, for tests.
 # The origin: text up to and including the first '//', then up to the next '/'.
 URL_ORIGINS_SQL = """

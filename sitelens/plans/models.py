@@ -4,9 +4,11 @@ k-means clustering, similarity and LDA topics. Each takes (spark, root)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitelens.operators import clustering, similarity, topics
 from sitelens.operators import vectors as vec
+from sitelens.operators.ordering import global_positions
 from sitelens.plans.text import Corpus
 
 CLUSTERS = 8
@@ -44,6 +46,18 @@ def cluster_sites(spark: SparkSession, root: str, k: int = CLUSTERS, n_init: int
     return _assignments(Corpus.from_folder(spark, root), k, n_init)
 
 
+def cluster_features(features: DataFrame, k: int = CLUSTERS, n_init: int = 1) -> DataFrame:
+    """Each site's k-means cluster from a stored feature table.
+
+    Nothing is tokenised or counted again. In a table without its zero rows,
+    a site without any vocabulary term has no row and so no cluster.
+    """
+    terms = global_positions(features.select("term").distinct(), ["term"], "term_id")
+    rows = vec.sparse_rows(features, terms.withColumn("term_id", F.col("term_id").cast("int")),
+                           features.select("site").distinct(), "tfidf")
+    return clustering.cluster_sites(vec.as_ml_vectors(rows).persist(), k, n_init=n_init)
+
+
 def inertia_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Within-cluster sum of squares for k = 1 .. min(N // 2, 24)."""
     corpus = Corpus.from_folder(spark, root)
@@ -93,9 +107,13 @@ def _topic_model(corpus: Corpus, k: int = TOPICS):
 
 def topic_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ten heaviest terms of each of four topics with their pseudo-counts."""
-    corpus = Corpus.from_folder(spark, root)
+    return corpus_topics(Corpus.from_folder(spark, root), n)
+
+
+def corpus_topics(corpus: Corpus, n: int = 10) -> DataFrame:
+    """The topic table of a corpus, which may start from a stored token table."""
     model, _ = _topic_model(corpus)
-    return topics.topic_table(topics.topic_terms(spark, model, corpus.stats.vocabulary(), n), n)
+    return topics.topic_table(topics.topic_terms(corpus.spark, model, corpus.stats.vocabulary(), n), n)
 
 
 def topic_wide(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

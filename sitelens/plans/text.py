@@ -22,13 +22,9 @@ from sitelens.sources import stages, stopwords, tables
 
 # -- inputs -----------------------------------------------------------------
 
-def stopword_list(spark: SparkSession, root: str) -> list[str] | DataFrame:
-    """The full stop-word set: a list when its size allows a literal set
-    inside the cleaning expression, otherwise the DataFrame itself, which
-    the cleaning steps then remove with a join."""
-    words = stopwords.stopword_set(spark, stopwords.read_stopwords(spark, root))
-    listed = stopwords.bounded_word_list(words)
-    return words if listed is None else listed
+def stopword_list(spark: SparkSession, root: str) -> list[str]:
+    """The full stop-word set."""
+    return stopwords.word_list(stopwords.stopword_set(spark, stopwords.read_stopwords(spark, root)))
 
 
 class Corpus:
@@ -36,13 +32,21 @@ class Corpus:
 
     def __init__(self, spark: SparkSession, raw: DataFrame, words: list[str], compat: bool = False,
                  min_df=feat.MIN_DF, max_df=feat.MAX_DF):
-        self.spark, self.raw, self.words, self.compat = spark, spread(raw), words, compat
+        self.spark, self.raw, self.words, self.compat = spark, raw, words, compat
         self.min_df, self.max_df = min_df, max_df
         self._stats: feat.TermStatistics | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, **kw) -> "Corpus":
-        return cls(spark, tables.raw_pages(spark, root), stopword_list(spark, root), **kw)
+        return cls(spark, spread(tables.raw_pages(spark, root)), stopword_list(spark, root), **kw)
+
+    @classmethod
+    def from_token_table(cls, spark: SparkSession, tokens: DataFrame, min_df=feat.MIN_DF,
+                         max_df=feat.MAX_DF) -> "Corpus":
+        """Starts from a stored token table, whose texts are clean already."""
+        corpus = cls(spark, tokens, [], min_df=min_df, max_df=max_df)
+        corpus._stats = feat.TermStatistics.build(docs.token_rows(tokens), docs.token_table_sites(tokens), min_df, max_df)
+        return corpus
 
     def tokens(self) -> DataFrame:
         return docs.page_tokens(self.raw, self.words, self.compat)
@@ -151,7 +155,7 @@ def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def term_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank of every vocabulary term in every site, zero counts included."""
-    return Corpus.from_folder(spark, root).stats.dense_features().select("site", "term", "tf", "rank")
+    return Corpus.from_folder(spark, root).stats.dense_ranks()
 
 
 def build_feature_table_into(spark: SparkSession, corpus: Corpus, stage_root: str, name: str,
@@ -242,24 +246,18 @@ def term_search(spark: SparkSession, root: str, words=DEFAULT_QUERY) -> DataFram
 def apply_stems(spark: SparkSession, root: str) -> DataFrame:
     """Term counts per site after mapping words to stems with the stem table.
 
-    Tokens are cleaned up to stop-word removal, mapped to their stems, and
-    then pass the remaining cleaning steps (ASCII only, three or more
-    characters).
+    Tokens are cleaned up to stop-word removal and counted. The distinct words
+    are then mapped to their stems and pass the remaining cleaning steps
+    (ASCII only, three or more characters).
     """
-    raw = tables.raw_pages(spark, root)
     words = stopword_list(spark, root)
-    stems = tables.term_stems(spark, root).select(F.col("term").alias("token"), "stem").distinct()
-    pages = spread(raw).select(F.col("main").alias("site"), "title", "text")
-
-    def before_stems(col):
-        tokens = tx.text_tokens_before_stopwords(col)
-        return tokens if isinstance(words, DataFrame) else tx.drop_stopwords(tokens, words)
-
-    tokens = pages.select("site", F.explode(F.concat(before_stems("title"), before_stems("text"))).alias("token"))
-    if isinstance(words, DataFrame):
-        tokens = tokens.join(words.select(F.col("word").alias("token")).distinct(), "token", "left_anti")
-    stemmed = tokens.join(stems, "token", "left").select("site", F.coalesce("stem", "token").alias("term"))
-    return feat.term_frequency(stemmed.where(tx.is_clean_after_stopwords("term")))
+    stems = tables.term_stems(spark, root).select("term", "stem").distinct()
+    pages = spread(tables.raw_pages(spark, root)).select(F.col("main").alias("site"), F.concat_ws(" ", "title", "text").alias("text"))
+    tokens = tx.drop_stopwords(tx.text_tokens_before_stopwords("text"), words)
+    counted = feat.term_frequency(pages.select("site", F.explode(tokens).alias("term")))
+    stemmed = counted.join(stems, "term", "left").select("site", F.coalesce("stem", "term").alias("term"), "tf")
+    return (stemmed.where(tx.is_clean_after_stopwords("term"))
+            .groupBy("site", "term").agg(F.sum("tf").alias("tf")))
 
 
 def response_top_terms(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

@@ -15,9 +15,8 @@ log = logging.getLogger(__name__)
 
 WORD_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 
-# A stop-word set larger than this is removed with a join instead of a
-# literal set inside the cleaning expression.
-MAX_LITERAL_WORDS = 50_000
+# Stop words are a setting that every task holds as one set, so their number is bounded.
+MAX_WORDS = 50_000
 
 
 def user_stopwords(words: DataFrame) -> DataFrame:
@@ -70,13 +69,9 @@ def stopword_set(spark: SparkSession, user_words: DataFrame | None = None,
     return standard.distinct()
 
 
-def bounded_word_list(words: DataFrame, limit: int = MAX_LITERAL_WORDS) -> list[str] | None:
-    """The words as a driver-side list when there are at most ``limit``.
-
-    Returns None for a larger set; callers then remove stop words with a
-    join. Only ``limit + 1`` rows are ever fetched.
-    """
+def word_list(words: DataFrame, limit: int = MAX_WORDS) -> list[str]:
+    """The distinct words as a list; more than ``limit`` of them are an error."""
     rows = words.select("word").distinct().limit(limit + 1).collect()
     if len(rows) > limit:
-        return None
+        raise ValueError(f"more than {limit} stop words")
     return [r.word for r in rows]

@@ -123,3 +123,35 @@ def test_more_starts_never_cost_more(spark, small):
     one = clustering.best_fit(features, 2, n_init=1).summary.trainingCost
     three = clustering.best_fit(features, 2, n_init=3).summary.trainingCost
     assert three <= one + 1e-12
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """A corpus of 18 made-up sites on three subjects, six sites each, with words that no other subject uses."""
+    from sitelens.plans.text import Corpus
+
+    rng = np.random.default_rng(5)
+    subjects = [[f"{name}{letter}" for letter in "abcdefgh"] for name in ("garden", "engine", "violin")]
+    rows = [(f"{s}-{i}", f"{s}-{i}/p", "", " ".join(rng.choice(words, 60)), None)
+            for s, words in enumerate(subjects) for i in range(6)]
+    return Corpus(spark, spark.createDataFrame(rows, "main string, url string, title string, text string, date date"), [])
+
+
+def test_planted_subjects_become_clusters(planted):
+    found = {r.site: r.cluster for r in models._assignments(planted, 3, n_init=5).collect()}
+    by_subject = [{found[f"{s}-{i}"] for i in range(6)} for s in range(3)]
+    assert all(len(c) == 1 for c in by_subject) and len(set.union(*by_subject)) == 3
+    weights = {(r.cluster, r.term): r.weight for r in models._centroids(planted, 3).collect()}
+    assert len(weights) == 3 * 24
+
+
+def test_similarity_does_not_depend_on_the_blocks(planted):
+    from sitelens.operators.similarity import site_similarity
+
+    def found(block_size):
+        rows = site_similarity(models._tfidf_rows(planted), 5, block_size).collect()
+        return sorted((r.site, r.position, r.other, round(r.similarity, 9)) for r in rows)
+
+    one = found(512)
+    assert found(4) == one and len(one) == 18 * 5
+    assert all(site[0] == other[0] for site, _, other, _ in one)

@@ -151,16 +151,17 @@ def test_term_search_matches_summed_weights(spark, small):
     assert got == {site: (s, m, distinct.index(s) + 1) for site, (s, m) in scores.items()}
 
 
-def test_stop_words_removed_by_join_give_the_same_tokens(spark, odd):
-    raw = spark.read.parquet(f"{odd}/raw_pages.parquet")
-    words = stopwords.stopword_set(spark, stopwords.read_stopwords(spark, odd))
-    listed = [r["word"] for r in words.collect()]
-    for compat in (False, True):
-        by_list = {r["site"]: r["tokens"] for r in docs.site_clean_tokens(raw, listed, compat).collect()}
-        by_join = {r["site"]: r["tokens"] for r in docs.site_clean_tokens(raw, words, compat).collect()}
-        assert by_join == by_list
-    counts = lambda df: sorted(tuple(r) for r in df.groupBy("site", "term").count().collect())
-    assert counts(docs.page_tokens(raw, words)) == counts(docs.page_tokens(raw, listed))
+def test_too_many_stop_words_are_an_error(spark):
+    words = spark.createDataFrame([("a",), ("b",), ("b",), ("c",)], "word string")
+    assert sorted(stopwords.word_list(words, limit=3)) == ["a", "b", "c"]
+    with pytest.raises(ValueError):
+        stopwords.word_list(words, limit=2)
+
+
+def test_pages_are_cleaned_before_their_site_meets(spark, small):
+    plan = text.clean_tokens(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    cleaning, by_url = plan.index("regexp_extract_all"), plan.index("Window")
+    assert plan.index("Aggregate") < cleaning < by_url
 
 
 def test_unreadable_stop_words_give_no_words(spark, tmp_path):
