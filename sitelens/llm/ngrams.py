@@ -18,7 +18,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.llm.common import stored, text_function
@@ -100,21 +100,42 @@ def block_keys(ngrams: np.ndarray, similarity: float) -> np.ndarray:
     return np.concatenate(keys)
 
 
-_ROW = "struct<n:bigint,low:bigint,high:bigint,blocks:array<bigint>>"
-_ROW_ARROW = pa.struct([("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("blocks", pa.list_(pa.int64()))])
+_ROW = "struct<n:bigint,low:bigint,high:bigint,blocks:array<bigint>,near:array<bigint>>"
+
+
+def _lists(values: np.ndarray, rows: np.ndarray, count: int) -> pa.Array:
+    """``values`` as one list for each of ``count`` rows; ``rows`` says in ascending order where each belongs."""
+    ends = np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
 
 def ngram_rows(text: Column | str, n: int, similarity: float) -> Column:
-    """Size, 128-bit digest and block hashes of each text's n-gram set."""
+    """Size, 128-bit digest and block hashes of each text's n-gram set.
+
+    Of the texts that are handled together, only the first with a certain
+    block lists it in ``blocks``. The others list that text's ``low`` in
+    ``near``. A block that very many texts share thus leaves each batch once.
+    """
     def make():
         def of_batch(texts: pa.Array) -> pa.Array:
-            rows = []
+            sizes, low, high, keys = [], [], [], []
             for at in range(0, len(texts), 500):
                 for s in ngram_sets(texts[at:at + 500], n):
-                    low, high = s.sum(dtype=np.uint64), _mix(s + _A).sum(dtype=np.uint64)
-                    rows.append({"n": len(s), "low": low.astype(np.int64), "high": high.astype(np.int64),
-                                 "blocks": block_keys(s, similarity).view(np.int64)})
-            return pa.array(rows, _ROW_ARROW)
+                    sizes.append(len(s))
+                    low.append(s.sum(dtype=np.uint64))
+                    high.append(_mix(s + _A).sum(dtype=np.uint64))
+                    keys.append(block_keys(s, similarity))
+            count, low = len(sizes), np.array(low, np.uint64)
+            rows, blocks = np.repeat(np.arange(count), [len(k) for k in keys]), np.concatenate([*keys, np.empty(0, np.uint64)])
+            _, first, same = np.unique(blocks, return_index=True, return_inverse=True)
+            holder = rows[first[same]]
+            own = holder == rows
+            pairs = np.unique(np.stack([rows[~own], holder[~own]]), axis=1)
+            pairs = pairs[:, low[pairs[0]] != low[pairs[1]]]
+            return pa.StructArray.from_arrays(
+                [pa.array(sizes, pa.int64()), pa.array(low.view(np.int64)), pa.array(np.array(high, np.uint64).view(np.int64)),
+                 _lists(blocks[own], rows[own], count), _lists(low[pairs[1]], pairs[0], count)],
+                ["n", "low", "high", "blocks", "near"])
 
         return of_batch
 
@@ -264,16 +285,17 @@ def similar_groups(documents: DataFrame, n: int = 4, similarity: float = 0.85, k
     """
     rows = stored(documents.select(F.col(key).alias("id"), ngram_rows("text", n, similarity).alias("r"))
                   .select("id", "r.*"), "ngram-rows")
-    # Equal sets are one row from here on, under their smallest key.
-    classes = rows.where("n > 0").groupBy("n", "low", "high").agg(
-        F.min("id").alias("first"), F.first("blocks").alias("blocks"))
-    members = classes.select(F.col("first").alias("id"), F.explode("blocks").alias("block"))
-    shared = members.groupBy("block").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    candidates = components(members.join(shared, "block").select(F.col("id").alias("a"), F.col("low").alias("b")))
+    # Sets go by their digest here, so equal ones are one node without being brought together.
+    # Two sets with one digest would only share a group; texts decide on links.
+    held = rows.select(F.col("low").alias("a"), F.explode("blocks").alias("block"))
+    shared = held.select("a", F.min("a").over(Window.partitionBy("block").orderBy("a")).alias("b")).where("a <> b")
+    candidates = components(shared.unionByName(rows.select(F.col("low").alias("a"), F.explode("near").alias("b"))))
     candidates = candidates.unionByName(candidates.select(F.col("component").alias("id"), "component").distinct())
 
+    # Equal sets are one row from here on, under their smallest key.
+    classes = rows.where("n > 0").groupBy("n", "low", "high").agg(F.min("id").alias("first"))
     texts = documents.select(F.col(key).alias("id"), "text")
-    grouped = candidates.join(classes.select(F.col("first").alias("id"), "n"), "id")
+    grouped = classes.join(candidates.withColumnRenamed("id", "low"), "low").select(F.col("first").alias("id"), "component", "n")
     grouped = stored(_dealt(grouped, "parts", "own"), "candidate-groups")
     near = tile_links(texts.join(_first_tiles(grouped), "id"), n, similarity)
     found = components(near)
