@@ -32,6 +32,8 @@ CLASS_RATIO = 1.5
 #: Rows and n-grams on either side of a tile, on average.
 TILE_ROWS = 1000
 TILE_NGRAMS = 1_000_000
+#: Bits of the map that keeps texts without candidates from being moved: 16 MB at most.
+ID_BITS = 2 ** 27
 #: N-grams in fewer rows of a tile than this are counted pair by pair, others by matrix product.
 DENSE = 16
 
@@ -270,6 +272,22 @@ def _remaining_tiles(grouped: DataFrame, found: DataFrame) -> DataFrame:
     return across.unionByName(along).distinct()
 
 
+def _with_texts(tiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """``tiles`` with the text of each ``id``; texts that no tile needs mostly stay where they are.
+
+    Every task gets a bitmap of the hashed ids in ``tiles``. Its size is
+    fixed. With more ids than it has room for, more texts are moved in vain,
+    but the join by ``id`` gives the same rows.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    wanted = tiles.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    near = texts.withColumn("bucket", bucket).join(F.broadcast(wanted), "bucket").where(
+        F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return tiles.join(near.select("id", "text"), "id")
+
+
 def similar_groups(documents: DataFrame, n: int = 4, similarity: float = 0.85, key: str = "doc_id") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -297,11 +315,11 @@ def similar_groups(documents: DataFrame, n: int = 4, similarity: float = 0.85, k
     texts = documents.select(F.col(key).alias("id"), "text")
     grouped = classes.join(candidates.withColumnRenamed("id", "low"), "low").select(F.col("first").alias("id"), "component", "n")
     grouped = stored(_dealt(grouped, "parts", "own"), "candidate-groups")
-    near = tile_links(texts.join(_first_tiles(grouped), "id"), n, similarity)
+    near = tile_links(_with_texts(_first_tiles(grouped), texts), n, similarity)
     found = components(near)
     rest = stored(_remaining_tiles(grouped, found), "remaining-tiles")
     if not rest.isEmpty():
-        more = tile_links(texts.join(rest, "id"), n, similarity)
+        more = tile_links(_with_texts(rest, texts), n, similarity)
         found = components(more.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
     named = classes.select("n", "low", "high", "first").join(
