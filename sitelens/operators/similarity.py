@@ -1,12 +1,12 @@
 """Most similar sites by cosine similarity of their unit TF-IDF vectors.
 
 Exact top-k over all pairs without materialising the pairs: sites are dealt
-into blocks of at most ``block_size``, every (left block, right block) pair
-is one group whose two blocks are multiplied in one task, and each task
-emits only the k best partners of each of its left sites. A final top-k per
-site merges the blocks. Group sizes are bounded by the block size, whatever
-the number of sites, and zero-similarity partners are available to fill a
-site's k rows, which a join on shared terms could not provide.
+into blocks of about ``block_size``, every two blocks are one group and
+multiplied once, in one task, and each task emits only the k best partners of
+each of its sites. A final top-k per site merges the blocks. Group sizes are
+bounded by the block size, whatever the number of sites, and zero-similarity
+partners are available to fill a site's k rows, which a join on shared terms
+could not provide.
 """
 
 from __future__ import annotations
@@ -60,25 +60,29 @@ def _dot_products(left: pd.DataFrame, right: pd.DataFrame, chunk: int = COLUMN_C
     return sims
 
 
+def _nearest(sims: np.ndarray, sites: np.ndarray, others: np.ndarray, k: int) -> pd.DataFrame:
+    """The k most similar ``others`` of each of ``sites``, never the site itself."""
+    found = []
+    for site, row in zip(sites, sims):
+        keep = others != site
+        names, values = others[keep], row[keep]
+        order = np.lexsort((names, -values))[:k]
+        found.append(pd.DataFrame({"site": site, "other": names[order], "similarity": values[order]}))
+    return pd.concat(found)
+
+
 def _block_top(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["side"] == "L"]
-        right = pdf[pdf["side"] == "R"]
-        if left.empty or right.empty:
+        first = pdf[pdf["block"] == pdf["low"]]
+        second = pdf[pdf["block"] == pdf["high"]]
+        if first.empty or second.empty:
             return pd.DataFrame({"site": [], "other": [], "similarity": []})
-        sims = _dot_products(left, right)
-        names_r = right["site"].to_numpy()
-        out_site, out_other, out_sim = [], [], []
-        for r, name in enumerate(left["site"].to_numpy()):
-            keep = names_r != name
-            cand_sim, cand_name = sims[r, keep], names_r[keep]
-            if len(cand_sim) == 0:
-                continue
-            order = np.lexsort((cand_name, -cand_sim))[:k]
-            out_site.extend([name] * len(order))
-            out_other.extend(cand_name[order].tolist())
-            out_sim.extend(cand_sim[order].tolist())
-        return pd.DataFrame({"site": out_site, "other": out_other, "similarity": out_sim})
+        sims = _dot_products(first, second)
+        names, others = first["site"].to_numpy(), second["site"].to_numpy()
+        found = _nearest(sims, names, others, k)
+        if pdf["low"].iloc[0] == pdf["high"].iloc[0]:
+            return found
+        return pd.concat([found, _nearest(sims.T, others, names, k)])
 
     return run
 
@@ -94,11 +98,8 @@ def site_similarity(vectors: DataFrame, k: int = 5, block_size: int = 512) -> Da
     count = nonzero.count()
     blocks = max(1, math.ceil(count / block_size))
     blocked = nonzero.withColumn("block", F.pmod(F.xxhash64("site"), F.lit(blocks)).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = blocked.select("site", "indices", "values", F.col("block").alias("bl"),
-                          others.alias("br"), F.lit("L").alias("side"))
-    right = blocked.select("site", "indices", "values", others.alias("bl"),
-                           F.col("block").alias("br"), F.lit("R").alias("side"))
-    pairs = left.unionByName(right).groupBy("bl", "br").applyInPandas(_block_top(k), OUT_SCHEMA)
+    paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        "site", "indices", "values", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    pairs = paired.groupBy("low", "high").applyInPandas(_block_top(k), OUT_SCHEMA)
     top = top_by(pairs, "site", k, F.col("similarity").desc(), F.col("other"))
     return top.select("site", F.col("position").cast("int"), "other", "similarity")
