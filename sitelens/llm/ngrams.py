@@ -82,7 +82,8 @@ def blocks_needed(similarity: float) -> int:
 def block_keys(ngrams: np.ndarray, similarity: float) -> np.ndarray:
     """Hashes of whole blocks of a set, in its size class and, near its upper end, in the next one."""
     size = len(ngrams)
-    if size < similarity / (1 - similarity):  # one n-gram more or less is already too much
+    percent = round(similarity * 100)  # whole percents, as for links: 0.8 / (1 - 0.8) is more than 4
+    if size * (100 - percent) < percent:  # one n-gram more or less is already too much
         return np.empty(0, np.uint64)
     keys = []
     needed = blocks_needed(similarity)

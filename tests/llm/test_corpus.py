@@ -52,6 +52,24 @@ def test_groups_equal_brute_force(documents, monkeypatch, tile_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows, 4, 85)
 
 
+def test_short_texts_right_at_the_limit_are_linked(documents):
+    words = "one two three four five six seven eight nine ten eleven twelve".split()
+    rows = [(1, " ".join(words[:8])), (2, " ".join(words[:9])), (3, " ".join(words[4:12])), (4, " ".join(words[3:12])),
+            (5, " ".join(words[:3] * 5)), (6, " ".join(words[:7]))]
+    found = ngrams.similar_groups(documents(*rows), n=5, similarity=0.8).collect()
+    expected = brute_groups(rows, 5, 80)
+    assert expected[2] == (5, 1) and expected[4] == (5, 3)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_block_keys_from_the_smallest_size_that_can_have_a_link(percent):
+    smallest = next(n for n in range(1, 100) if n * 100 >= percent * (n + 1))
+    ngram_set = np.arange(1, smallest + 2).astype(np.uint64)
+    keys = [ngrams.block_keys(ngram_set[:n], percent / 100) for n in (smallest - 1, smallest, smallest + 1)]
+    assert not keys[0].size and np.intersect1d(keys[1], keys[2]).size
+
+
 def test_groups_of_an_empty_table(documents):
     assert ngrams.similar_groups(documents((1, "x")).limit(0)).count() == 0
 
