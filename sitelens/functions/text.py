@@ -104,8 +104,8 @@ def drop_stopwords(tokens, words: Iterable[str]) -> Column:
     """Drop tokens equal to one of ``words``; order and repeats stay.
 
     The words become one literal set that Catalyst turns into a hash
-    lookup. :func:`sitelens.sources.stopwords.word_list` gives a list of
-    checked size.
+    lookup. Sets too large for that are removed with a join instead (see
+    :func:`sitelens.operators.documents.without_stopwords`).
     """
     words = sorted(set(words))
     if not words:

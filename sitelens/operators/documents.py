@@ -62,12 +62,20 @@ def document_word_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("site", tx.word_tokens("text").alias("tokens"))
 
 
-def site_clean_tokens(raw: DataFrame, stopwords: list[str], compat: bool = False) -> DataFrame:
+def without_stopwords(terms: DataFrame, words: DataFrame) -> DataFrame:
+    """Rows whose ``term`` is not in the ``word`` column of ``words``, however many there are."""
+    return terms.join(words.select(F.col("word").alias("term")).distinct(), "term", "left_anti")
+
+
+def site_clean_tokens(raw: DataFrame, stopwords: list[str] | DataFrame, compat: bool = False) -> DataFrame:
     """site, tokens, date: the cleaned token list of every site, empty sites included.
 
     Pages are cleaned before their site's rows meet, so only the cleaned
     token arrays are brought together per site, in document order.
+    ``stopwords`` is a list, or a table with a column ``word``.
     """
+    if isinstance(stopwords, DataFrame):
+        return _site_clean_tokens_joined(raw, stopwords, compat)
     cleaned = _numbered_pages(raw).select(
         "site", *PAGE_ORDER,
         tx.text_clean_tokens("title", stopwords, compat).alias("title_tokens"),
@@ -83,13 +91,26 @@ def site_clean_tokens(raw: DataFrame, stopwords: list[str], compat: bool = False
     return per_site.select("site", tokens.alias("tokens"), "date")
 
 
-def token_table(raw: DataFrame, stopwords: list[str], compat: bool = False) -> DataFrame:
+def _site_clean_tokens_joined(raw: DataFrame, stopwords: DataFrame, compat: bool) -> DataFrame:
+    """site_clean_tokens with a row for each token, which carries its place in the document."""
+    pieces = F.array(tx.text_tokens_before_stopwords("title", compat), tx.text_tokens_before_stopwords("text", compat))
+    tokens = (_numbered_pages(raw).select("site", *PAGE_ORDER, F.posexplode(pieces).alias("piece", "tokens"))
+              .select("site", *PAGE_ORDER, "piece", F.posexplode("tokens").alias("pos", "term")))
+    kept = without_stopwords(tokens, stopwords).where(tx.is_clean_after_stopwords("term"))
+    place = F.struct("piece", *PAGE_ORDER, "pos", "term")
+    per_site = kept.groupBy("site").agg(F.array_sort(F.collect_list(place)).alias("places"))
+    ordered = F.coalesce(F.transform("places", lambda p: p["term"]), F.array().cast("array<string>"))
+    return (sites(raw).alias("s").join(per_site.alias("p"), F.col("s.site").eqNullSafe(F.col("p.site")), "left")
+            .select("s.site", ordered.alias("tokens"), "date"))
+
+
+def token_table(raw: DataFrame, stopwords: list[str] | DataFrame, compat: bool = False) -> DataFrame:
     """The stored token table: site, text (cleaned tokens joined by spaces), date."""
     return site_clean_tokens(raw, stopwords, compat).select(
         "site", tx.token_text("tokens").alias("text"), "date")
 
 
-def page_tokens(raw: DataFrame, stopwords: list[str], compat: bool = False) -> DataFrame:
+def page_tokens(raw: DataFrame, stopwords: list[str] | DataFrame, compat: bool = False) -> DataFrame:
     """site, term: one row per cleaned token of every page, in no order.
 
     This is the scalable input of all term statistics: it is a narrow
@@ -100,6 +121,9 @@ def page_tokens(raw: DataFrame, stopwords: list[str], compat: bool = False) -> D
     # expression instead of two.
     page_text = F.concat_ws(" ", "title", "text")
     pages = _pages(raw).select("site", page_text.alias("page_text"))
+    if isinstance(stopwords, DataFrame):
+        terms = pages.select("site", F.explode(tx.text_tokens_before_stopwords("page_text", compat)).alias("term"))
+        return without_stopwords(terms, stopwords).where(tx.is_clean_after_stopwords("term")).select("site", "term")
     tokens = tx.text_clean_tokens("page_text", stopwords, compat)
     return pages.select("site", F.explode(tokens).alias("term"))
 

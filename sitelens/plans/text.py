@@ -22,15 +22,15 @@ from sitelens.sources import stages, stopwords, tables
 
 # -- inputs -----------------------------------------------------------------
 
-def stopword_list(spark: SparkSession, root: str) -> list[str]:
-    """The full stop-word set."""
+def stopword_list(spark: SparkSession, root: str) -> list[str] | DataFrame:
+    """The full stop-word set; a very large one stays a table."""
     return stopwords.word_list(stopwords.stopword_set(spark, stopwords.read_stopwords(spark, root)))
 
 
 class Corpus:
     """Raw pages of one folder with the tokens and statistics built on them."""
 
-    def __init__(self, spark: SparkSession, raw: DataFrame, words: list[str], compat: bool = False,
+    def __init__(self, spark: SparkSession, raw: DataFrame, words: list[str] | DataFrame, compat: bool = False,
                  min_df=feat.MIN_DF, max_df=feat.MAX_DF):
         self.spark, self.raw, self.words, self.compat = spark, raw, words, compat
         self.min_df, self.max_df = min_df, max_df
@@ -102,7 +102,7 @@ def _store_and_read(spark: SparkSession, df: DataFrame, stage: str, name: str, r
     return stages.read_stage(spark, root, stage, name)
 
 
-def build_token_table_into(spark: SparkSession, raw: DataFrame, words: list[str], stage_root: str,
+def build_token_table_into(spark: SparkSession, raw: DataFrame, words: list[str] | DataFrame, stage_root: str,
                            name: str, compat: bool = False) -> DataFrame:
     """Build the token stage of dataset ``name`` under ``stage_root``,
     replacing any earlier version (backup file when the write fails)."""
@@ -253,8 +253,11 @@ def apply_stems(spark: SparkSession, root: str) -> DataFrame:
     words = stopword_list(spark, root)
     stems = tables.term_stems(spark, root).select("term", "stem").distinct()
     pages = spread(tables.raw_pages(spark, root)).select(F.col("main").alias("site"), F.concat_ws(" ", "title", "text").alias("text"))
-    tokens = tx.drop_stopwords(tx.text_tokens_before_stopwords("text"), words)
+    joined = isinstance(words, DataFrame)
+    tokens = tx.drop_stopwords(tx.text_tokens_before_stopwords("text"), [] if joined else words)
     counted = feat.term_frequency(pages.select("site", F.explode(tokens).alias("term")))
+    if joined:
+        counted = docs.without_stopwords(counted, words)
     stemmed = counted.join(stems, "term", "left").select("site", F.coalesce("stem", "term").alias("term"), "tf")
     return (stemmed.where(tx.is_clean_after_stopwords("term"))
             .groupBy("site", "term").agg(F.sum("tf").alias("tf")))
@@ -297,7 +300,7 @@ _SEPARATORS = _WS + r'()\[\]{}<>"\x{201C}\x{201D}\x{201E}\x{00AB}\x{00BB}\x{2018
 STANDARD_STOPWORDS_SLOT = "__STANDARD_STOPWORDS__"
 
 
-def with_standard_stopwords(sql: str, words: list[str]) -> str:
+def with_standard_stopwords(sql: str, words: list[str] | DataFrame) -> str:
     """``sql`` with the standard stop-word list filled in as string literals."""
     return sql.replace(STANDARD_STOPWORDS_SLOT, ", ".join("'" + w.replace("'", "''") + "'" for w in words))
 

@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 WORD_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 
-# Stop words are a setting that every task holds as one set, so their number is bounded.
+# Every task holds up to this many stop words as one set; more are removed with a join.
 MAX_WORDS = 50_000
 
 
@@ -69,9 +69,12 @@ def stopword_set(spark: SparkSession, user_words: DataFrame | None = None,
     return standard.distinct()
 
 
-def word_list(words: DataFrame, limit: int = MAX_WORDS) -> list[str]:
-    """The distinct words as a list; more than ``limit`` of them are an error."""
+def word_list(words: DataFrame, limit: int = MAX_WORDS) -> list[str] | DataFrame:
+    """The distinct words as a list, or ``words`` itself if there are more than ``limit``.
+
+    The operators that remove stop words take either and give the same rows.
+    """
     rows = words.select("word").distinct().limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"more than {limit} stop words")
+        return words
     return [r.word for r in rows]

@@ -151,11 +151,13 @@ def test_term_search_matches_summed_weights(spark, small):
     assert got == {site: (s, m, distinct.index(s) + 1) for site, (s, m) in scores.items()}
 
 
-def test_too_many_stop_words_are_an_error(spark):
-    words = spark.createDataFrame([("a",), ("b",), ("b",), ("c",)], "word string")
-    assert sorted(stopwords.word_list(words, limit=3)) == ["a", "b", "c"]
-    with pytest.raises(ValueError):
-        stopwords.word_list(words, limit=2)
+def test_large_stop_word_lists_give_the_same_rows(spark, odd, monkeypatch):
+    jobs = (text.clean_tokens, text.clean_tokens_compat, text.term_frequency, text.apply_stems)
+    rows = lambda: [sorted(map(repr, job(spark, odd).collect())) for job in jobs]
+    listed = rows()
+    monkeypatch.setattr(stopwords.word_list, "__defaults__", (2,))
+    assert not isinstance(text.stopword_list(spark, odd), list)
+    assert rows() == listed
 
 
 def test_pages_are_cleaned_before_their_site_meets(spark, small):
