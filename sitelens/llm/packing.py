@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.common import by_size, stored
-from sitelens.llm.tokens import BATCH_CHARS, WORDS, encoder, read_tokenizer
+from sitelens.llm.pieces import PieceTokens, alike, by_bytes
+from sitelens.llm.tokens import read_tokenizer
 
 ID_BYTES = 4
 #: Open windows in a task, and the free tokens with which a window may be closed.
@@ -96,6 +98,29 @@ def _batches(rows: Iterator[tuple], most_bytes: int = 8_000_000) -> Iterator[pa.
             [pa.array(c, f.type) for c, f in zip(zip(*group), _PIECE_ARROW)], schema=_PIECE_ARROW)
 
 
+_encoders: dict = {}
+
+
+def token_ids(definition: str) -> PieceTokens:
+    """This worker's memory of the token ids of text pieces, made at the first call for a tokenizer."""
+    key = hash(definition)
+    if key not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+
+        def encode(pieces: list[str]) -> list[list[int]]:
+            return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+        _encoders.clear()
+        _encoders[key] = PieceTokens(lambda pieces: [(ids,) for ids in encode(pieces)], ("<u4",),
+                                     same=alike(lambda text: encode([text])[0]))
+    return _encoders[key]
+
+
 def _first_id(phase: int) -> int:
     """Sequence ids of a task start here; no two tasks share one."""
     return (phase << 62) + (TaskContext.get().partitionId() << 34)
@@ -121,18 +146,18 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 4096, end_id: int =
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def encode_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = encoder(definition.value, "ids", lambda found: b"".join(i.to_bytes(ID_BYTES, "little") for i in found))
+        encoder = token_ids(definition.value)
         packer = Packer(length, open_windows, slack, _first_id(0))
 
         def pieces() -> Iterator[tuple]:
             for batch in batches:
-                rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                for group in by_size(rows, lambda r: len(r[1] or ""), 4 * BATCH_CHARS):
-                    words = [WORDS.findall(text or "") for _, text in group]
-                    known = ids.of(words)
-                    for (doc, _), of_text in zip(group, words):
-                        tokens = b"".join(map(known.__getitem__, of_text)) + end
-                        yield from packer.add(doc, 0, tokens, len(tokens) // ID_BYTES)
+                docs, texts = batch.column(0).to_pylist(), batch.column(1)
+                for first, last in by_bytes(texts):
+                    (ids, starts), = encoder.of(texts[first:last])
+                    tokens, at = ids.tobytes(), (starts * ID_BYTES).tolist()
+                    for k, doc in enumerate(docs[first:last]):
+                        own = tokens[at[k]:at[k + 1]] + end
+                        yield from packer.add(doc, 0, own, len(own) // ID_BYTES)
             yield from packer.rest()
 
         return _batches(pieces())
