@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import decontaminate, language, lines, ngrams, packing, sharding, tokens, warc
+from sitelens.llm import alignment, centroids, decontaminate, language, lines, ngrams, packing, sharding, tokens, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,14 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archives all pages as WARC files and lists the records found in them."""
     return warc.archived_pages(spark, table(spark, folder, "pages"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings around 40 centroids, with each vector's distance and its centroid's digest."""
+    return centroids.cluster_report(*centroids.nearest_centroids(table(spark, folder, "embeddings")))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer lie to each other in every document."""
+    return alignment.aligned(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                             tokenizer_path("piece_bpe_32k.model"))
