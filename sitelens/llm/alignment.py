@@ -32,7 +32,10 @@ from sitelens.llm.tokens import read_tokenizer
 
 #: Steps of a piece of the merge, and the bytes of text whose pairs are counted together.
 WORK = 256
-PART_BYTES = 16_000_000
+PART_BYTES = 8_000_000
+#: Bytes of text that are merged at once, and the pieces that a worker remembers.
+MERGE_BYTES = 2_000_000
+REMEMBERED = 400_000
 _B_BITS = 20
 
 PART_ROW = ("part long, doc long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -119,17 +122,16 @@ def _token_pairs(a_definition: str, b_model: bytes) -> TokenPairs:
     b_bytes = [bytes([int(p[3:-1], 16)]) if b.is_byte(i) else p.replace("\u2581", " ").encode()
                for i, p in enumerate(map(b.id_to_piece, range(b.get_piece_size())))]
 
-    def encode(pieces: list[str]) -> Iterator[tuple]:
+    def encode(pieces: list[str]) -> list[tuple]:
         # B puts a space before each text, and no token of it reaches across a line feed: both go again.
-        of_b = b.encode(["\n" + p for p in pieces], num_threads=1)
-        for piece, a_found, b_ids in zip(pieces, a.encode_batch_fast(pieces, add_special_tokens=False), of_b):
-            a_ids, b_ids, told = a_found.ids, b_ids[2:], piece.encode()
-            fits = b"".join(map(b_bytes.__getitem__, b_ids)) == told and a_sizes[a_ids].sum() == len(told)
-            yield a_ids, b_ids, [0 if fits else 1]
+        of_a = [found.ids for found in a.encode_batch_fast(pieces, add_special_tokens=False)]
+        of_b = [ids[2:] for ids in b.encode(["\n" + p for p in pieces], num_threads=1)]
+        told = [b"".join(map(b_bytes.__getitem__, ids)) for ids in of_b]
+        return list(zip(of_a, of_b, ([int(x != p.encode())] for x, p in zip(told, pieces))))
 
     _encoders.clear()
-    _encoders[key] = TokenPairs(PieceTokens(lambda pieces: list(encode(pieces)), (np.int64, np.int64, np.int64)),
-                                a_sizes, np.array(list(map(len, b_bytes))), _decimal_table(max(len(a_sizes), len(b_bytes))))
+    _encoders[key] = TokenPairs(PieceTokens(encode, (np.int32, np.int32, np.int8), REMEMBERED), a_sizes,
+                                np.array(list(map(len, b_bytes))), _decimal_table(max(len(a_sizes), len(b_bytes))))
     return _encoders[key]
 
 
@@ -143,7 +145,8 @@ def align(texts: pa.Array, tokenizers: TokenPairs) -> tuple[dict, np.ndarray, np
     empty = pc.equal(pc.fill_null(pc.binary_length(texts), 0), 0)
     spaced = pc.if_else(empty, "", pc.binary_join_element_wise(" ", texts, ""))
     (a, a_at), (b, b_at), (wrong, wrong_at) = tokenizers.pieces.of(spaced)
-    wrong = _sums(wrong, wrong_at) > 0
+    bytes_of_a = _sums(tokenizers.a_sizes[a], a_at)
+    wrong = (_sums(wrong, wrong_at) > 0) | (bytes_of_a != pc.binary_length(spaced).to_numpy())
     if wrong.any():  # these texts have no tokens
         a, b = a[np.repeat(~wrong, np.diff(a_at))], b[np.repeat(~wrong, np.diff(b_at))]
         a_at, b_at = (np.append(0, np.cumsum(np.where(wrong, 0, np.diff(at)))) for at in (a_at, b_at))
@@ -161,7 +164,7 @@ def align(texts: pa.Array, tokenizers: TokenPairs) -> tuple[dict, np.ndarray, np
         own = written[first:last].tobytes().translate(None, b"\0")[:-1]
         digests.append(hashlib.sha256(own).hexdigest() if own else "")
     return ({"n_a": np.diff(a_at), "n_b": np.diff(b_at), "n_groups": _sums(closes, links_at),
-             "n_links": np.diff(links_at), "groups_sha256": digests}, (a[link_a] << _B_BITS) | b[link_b], links_at)
+             "n_links": np.diff(links_at), "groups_sha256": digests}, (a[link_a].astype(np.int64) << _B_BITS) | b[link_b], links_at)
 
 
 def _rows(part: int, **columns) -> pa.RecordBatch:
@@ -213,7 +216,7 @@ def aligned(documents: DataFrame, byte_level: str, sentence_piece: str, key: str
         part, found, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
             docs, texts = batch.column(0), batch.column(1)
-            for first, last in by_bytes(texts):
+            for first, last in by_bytes(texts, MERGE_BYTES):
                 columns, pairs, links_at = align(texts[first:last], tokenizers)
                 found.append((docs[first:last], columns, pairs, links_at))
                 size += texts[first:last].nbytes

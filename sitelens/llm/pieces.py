@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 #: Bytes of text that are cut at once, and the pieces that a worker remembers.
 BATCH_BYTES = 4_000_000
 REMEMBERED = 800_000
+#: Pieces that the tokenizer gets at once; their tokens are Python lists for that long.
+ENCODED_AT_ONCE = 5_000
 
 # What a byte is, as bits: white space that may start a piece, any white space, a stop, a letter.
 _MAY_START, _SPACE, _STOP, _LETTER = 1, 2, 4, 8
@@ -110,11 +112,14 @@ class PieceTokens:
             return
         self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
         self.used = np.concatenate([self.used, np.zeros(len(new), np.int64)])
-        for k, found in enumerate(zip(*self.encode(new))):
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.starts[k] = np.concatenate([self.starts[k], self.starts[k][-1] + np.cumsum(sizes)])
-            self.values[k] = np.concatenate(
-                [self.values[k], np.fromiter(chain.from_iterable(found), self.kinds[k], int(sizes.sum()))])
+        sizes, values = [[] for _ in self.kinds], [[v] for v in self.values]
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            for k, found in enumerate(zip(*self.encode(new[at:at + ENCODED_AT_ONCE]))):
+                sizes[k].append(np.fromiter(map(len, found), np.int64, len(found)))
+                values[k].append(np.fromiter(chain.from_iterable(found), self.kinds[k], int(sizes[k][-1].sum())))
+        for k in range(len(self.kinds)):
+            self.starts[k] = np.concatenate([self.starts[k], self.starts[k][-1] + np.cumsum(np.concatenate(sizes[k]))])
+            self.values[k] = np.concatenate(values[k])
 
     def of(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each kind, the numbers of all texts in a row and where each text's start, with the end."""
