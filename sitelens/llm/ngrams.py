@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.llm.common import stored, text_function
+from sitelens.llm.graphs import components, scattered, with_least
 
 #: N-grams in a block of the largest set of its size class, and how often a pair that is
 #: just similar enough may share none of its blocks. More similar pairs do so far more rarely.
@@ -115,8 +116,8 @@ def _lists(values: np.ndarray, rows: np.ndarray, count: int) -> pa.Array:
 def ngram_rows(text: Column | str, n: int, similarity: float) -> Column:
     """Size, 128-bit digest and block hashes of each text's n-gram set.
 
-    Of the texts that are handled together, only the first with a certain
-    block lists it in ``blocks``. The others list that text's ``low`` in
+    Of the texts that are handled together, only the one with the smallest
+    ``low`` lists a certain block in ``blocks``. The others list that text's ``low`` in
     ``near``. A block that very many texts share thus leaves each batch once.
     """
     def make():
@@ -130,10 +131,14 @@ def ngram_rows(text: Column | str, n: int, similarity: float) -> Column:
                     keys.append(block_keys(s, similarity))
             count, low = len(sizes), np.array(low, np.uint64)
             rows, blocks = np.repeat(np.arange(count), [len(k) for k in keys]), np.concatenate([*keys, np.empty(0, np.uint64)])
+            by_low = np.argsort(low[rows].view(np.int64), kind="stable")
+            rows, blocks = rows[by_low], blocks[by_low]
             _, first, same = np.unique(blocks, return_index=True, return_inverse=True)
             holder = rows[first[same]]
-            own = holder == rows
-            pairs = np.unique(np.stack([rows[~own], holder[~own]]), axis=1)
+            others = holder != rows
+            pairs = np.unique(np.stack([rows[others], holder[others]]), axis=1)
+            own = np.flatnonzero(~others)
+            own = own[np.argsort(rows[own], kind="stable")]
             pairs = pairs[:, low[pairs[0]] != low[pairs[1]]]
             return pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(low.view(np.int64)), pa.array(np.array(high, np.uint64).view(np.int64)),
@@ -203,7 +208,9 @@ def tile_links(tiles: DataFrame, n: int, similarity: float) -> DataFrame:
 
         for _, tile in groupby(rows(), key=lambda row: row[0]):
             _, ids, sets = zip(*tile)
-            reached = linked_rows(list(sets), percent)
+            order = scattered(np.array(ids, np.int64))
+            ids, sets = [ids[k] for k in order], [sets[k] for k in order]
+            reached = linked_rows(sets, percent)
             at = np.flatnonzero(reached != np.arange(len(ids)))
             if len(at):
                 yield pa.RecordBatch.from_pydict({"a": pa.array([ids[k] for k in at], pa.int64()),
@@ -214,31 +221,6 @@ def tile_links(tiles: DataFrame, n: int, similarity: float) -> DataFrame:
             .mapInArrow(link, "a long, b long"))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """The smallest ``id`` reachable from each ``id`` in ``links`` (columns ``a`` and ``b``), as ``component``.
-
-    In turns, each node's larger and then its smaller neighbours are linked to
-    the smallest one around it, until only stars are left. Each step is
-    stored, and no step brings a node's neighbours together in one place.
-    """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    edges = stored(edges, "links")
-    before = None
-    while True:
-        around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        larger = (around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                  .where("a <> b").distinct())
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a")
-        edges = stored(smaller.select(F.col("b").alias("a"), F.col("m").alias("b"))
-                       .unionByName(smaller.select("a", F.col("m").alias("b"))).where("a <> b").distinct(), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before = now
-
-
 def _dealt(rows: DataFrame, parts: str, own: str) -> DataFrame:
     """``rows`` with the number of tile-sized parts of their ``component`` and the part that each is in."""
     needed = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_ROWS, F.sum("n") / TILE_NGRAMS)).cast("int")
@@ -289,6 +271,34 @@ def _with_texts(tiles: DataFrame, texts: DataFrame) -> DataFrame:
     return tiles.join(near.select("id", "text"), "id")
 
 
+def ngram_groups(documents: DataFrame, rows: DataFrame, candidates: DataFrame, n: int, similarity: float, key: str) -> DataFrame:
+    """The groups of linked documents, given pairs that may be similar.
+
+    ``rows`` has ``id``, ``n``, ``low`` and ``high`` (size and digest of the
+    n-gram set) for each document, and ``candidates`` pairs ``a``, ``b`` of
+    ``low``. Links are decided on whole sets: every two similar sets that
+    candidates connect, directly or not, end in one group.
+    """
+    # Two sets with one ``low`` would only share a group of candidates.
+    near = components(candidates, hashes=True)
+
+    # Equal sets are one row from here on, under their smallest key.
+    classes = rows.where("n > 0").groupBy("n", "low", "high").agg(F.min("id").alias("first"))
+    texts = documents.select(F.col(key).alias("id"), "text")
+    grouped = classes.join(near.withColumnRenamed("id", "low"), "low").select(F.col("first").alias("id"), "component", "n")
+    grouped = stored(_dealt(grouped, "parts", "own"), "candidate-groups")
+    found = stored(components(tile_links(_with_texts(_first_tiles(grouped), texts), n, similarity)), "linked")
+    rest = stored(_remaining_tiles(grouped, found), "remaining-tiles")
+    if not rest.isEmpty():
+        more = tile_links(_with_texts(rest, texts), n, similarity)
+        found = components(more.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+
+    named = classes.join(with_least(found).withColumnRenamed("id", "first"), "first", "left").select(
+        "n", "low", "high", F.coalesce("component", "first").alias("component"))
+    return rows.select("id", "n", "low", "high").join(named, ["n", "low", "high"], "left").select(
+        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+
+
 def similar_groups(documents: DataFrame, n: int = 4, similarity: float = 0.85, key: str = "doc_id") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -305,25 +315,7 @@ def similar_groups(documents: DataFrame, n: int = 4, similarity: float = 0.85, k
     rows = stored(documents.select(F.col(key).alias("id"), ngram_rows("text", n, similarity).alias("r"))
                   .select("id", "r.*"), "ngram-rows")
     # Sets go by their digest here, so equal ones are one node without being brought together.
-    # Two sets with one digest would only share a group; texts decide on links.
     held = rows.select(F.col("low").alias("a"), F.explode("blocks").alias("block"))
     shared = held.select("a", F.min("a").over(Window.partitionBy("block").orderBy("a")).alias("b")).where("a <> b")
-    candidates = components(shared.unionByName(rows.select(F.col("low").alias("a"), F.explode("near").alias("b"))))
-    candidates = candidates.unionByName(candidates.select(F.col("component").alias("id"), "component").distinct())
-
-    # Equal sets are one row from here on, under their smallest key.
-    classes = rows.where("n > 0").groupBy("n", "low", "high").agg(F.min("id").alias("first"))
-    texts = documents.select(F.col(key).alias("id"), "text")
-    grouped = classes.join(candidates.withColumnRenamed("id", "low"), "low").select(F.col("first").alias("id"), "component", "n")
-    grouped = stored(_dealt(grouped, "parts", "own"), "candidate-groups")
-    near = tile_links(_with_texts(_first_tiles(grouped), texts), n, similarity)
-    found = components(near)
-    rest = stored(_remaining_tiles(grouped, found), "remaining-tiles")
-    if not rest.isEmpty():
-        more = tile_links(_with_texts(rest, texts), n, similarity)
-        found = components(more.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-
-    named = classes.select("n", "low", "high", "first").join(
-        found, F.col("first") == F.col("id"), "left").select("n", "low", "high", F.coalesce("component", "first").alias("component"))
-    return rows.select("id", "n", "low", "high").join(named, ["n", "low", "high"], "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    near = rows.select(F.col("low").alias("a"), F.explode("near").alias("b"))
+    return ngram_groups(documents, rows, shared.unionByName(near), n, similarity, key)
