@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import alignment, centroids, decontaminate, language, lines, ngrams, packing, sharding, tokens, warc
+from sitelens.llm import alignment, centroids, decontaminate, language, lines, minhash, ngrams, packing, sharding, tokens, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,6 +78,11 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return centroids.cluster_report(*centroids.nearest_centroids(table(spark, folder, "embeddings")))
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of four words, and the one to keep of each."""
+    return minhash.near_copies(table(spark, folder, "documents"), n=4)
+
+
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece tokenizer lie to each other in every document."""
     return alignment.aligned(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
