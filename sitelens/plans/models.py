@@ -46,15 +46,16 @@ def cluster_sites(spark: SparkSession, root: str, k: int = CLUSTERS, n_init: int
     return _assignments(Corpus.from_folder(spark, root), k, n_init)
 
 
-def cluster_features(features: DataFrame, k: int = CLUSTERS, n_init: int = 1) -> DataFrame:
+def cluster_features(features: DataFrame, k: int = CLUSTERS, n_init: int = 1, sites: DataFrame | None = None) -> DataFrame:
     """Each site's k-means cluster from a stored feature table.
 
     Nothing is tokenised or counted again. In a table without its zero rows,
-    a site without any vocabulary term has no row and so no cluster.
+    a site without any vocabulary term has no row. It gets a cluster only if
+    ``sites`` lists it.
     """
     terms = global_positions(features.select("term").distinct(), ["term"], "term_id")
     rows = vec.sparse_rows(features, terms.withColumn("term_id", F.col("term_id").cast("int")),
-                           features.select("site").distinct(), "tfidf")
+                           features.select("site").distinct() if sites is None else sites, "tfidf")
     return clustering.cluster_sites(vec.as_ml_vectors(rows).persist(), k, n_init=n_init)
 
 
@@ -100,7 +101,8 @@ def perplexity_sweep(spark: SparkSession, root: str) -> DataFrame:
     return topics.perplexity_sweep(spark, vectors, stats.vocabulary_counts(), stats.vocabulary_size)
 
 
-def _topic_model(corpus: Corpus, k: int = TOPICS):
+def topic_model(corpus: Corpus, k: int = TOPICS):
+    """A corpus's fitted topics and the count vectors behind them."""
     vectors = vec.as_ml_vectors(_count_rows(corpus)).persist()
     return topics.fit_topics(vectors, k), vectors
 
@@ -112,7 +114,7 @@ def topic_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def corpus_topics(corpus: Corpus, n: int = 10) -> DataFrame:
     """The topic table of a corpus, which may start from a stored token table."""
-    model, _ = _topic_model(corpus)
+    model, _ = topic_model(corpus)
     return topics.topic_table(topics.topic_terms(corpus.spark, model, corpus.stats.vocabulary(), n), n)
 
 
@@ -124,5 +126,5 @@ def topic_wide(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 def site_topic_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Share of each of four topics in each site."""
     corpus = Corpus.from_folder(spark, root)
-    model, vectors = _topic_model(corpus)
+    model, vectors = topic_model(corpus)
     return topics.site_topic_mixture(model, vectors, TOPICS)
