@@ -11,30 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm import decontaminate, language, lines, ngrams, packing
-from sitelens.llm.common import stored
+from sitelens.llm.common import free_name, stored
 from sitelens.llm.queries import table, tokenizer_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the model recognises; those without letters or in no known language go."""
-    model = language.learn(docs)
-    found = docs.withColumn("_found", language.identify(F.col("text"), model, spark))
-    return found.where("_found.accepted").drop("_found")
+    """Documents whose language the model recognises; those without letters, null texts among them, go.
+
+    Repeated rows are judged alike.
+    """
+    model, found = language.learn(docs), free_name(docs, "found")
+    return docs.withColumn(found, language.identify(F.col("text"), model, spark)).where(f"{found}.accepted").drop(found)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes out lines that ten or more sites share; documents with nothing else go."""
-    cleaned = lines.drop_widespread_lines(docs)
-    emptied = (F.col("n_lines_dropped") > 0) & (F.trim("text") == "")
-    return cleaned.where(~F.coalesce(emptied, F.lit(False))).withColumn(
-        "n_chars", F.when(F.col("n_lines_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    ).select(*docs.columns)
+    """Takes out lines that ten or more sites share; documents with nothing else go.
+
+    Null texts stay as they are, and repeated rows are changed alike.
+    """
+    dropped = free_name(docs, "lines_dropped")
+    cleaned = lines.drop_widespread_lines(docs, count=dropped)
+    emptied = (F.col(dropped) > 0) & (F.trim("text") == "")
+    return cleaned.where(~F.coalesce(emptied, F.lit(False))).drop(dropped)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Near copies share at least 0.8 of their runs of five words.
+    Near copies share at least 0.8 of their runs of five words. Null texts and
+    those without words have no copies. Rows that repeat an id stay or go together.
     """
     groups = ngrams.similar_groups(docs, n=5, similarity=0.8)
     copies = groups.where("doc_id <> component_id").select("doc_id")
@@ -42,9 +47,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those of which a twentieth or more stands in the benchmark."""
-    found = decontaminate.benchmark_hits(docs, table(spark, sf_dir, "benchmark"))
-    return found.where(~decontaminate.contaminated()).drop("hits")
+    """Documents without those of which a twentieth or more stands in the benchmark. Null texts stay."""
+    hits = free_name(docs, "hits")
+    found = decontaminate.benchmark_hits(docs, table(spark, sf_dir, "benchmark"), name=hits)
+    return found.where(~decontaminate.contaminated(hits)).drop(hits)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

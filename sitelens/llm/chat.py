@@ -56,18 +56,25 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
     Null texts, roles and contents count as empty. Turns with one number are
     ordered by role and content, and repeated rows are turns of their own. A
     conversation without a role or text still has its marks. A part of a type
-    without a token rate is kept with 0 tokens.
+    without a token rate has 0 tokens and the placeholder ``<|attachment|>``.
     """
     rates = F.create_map(*[F.lit(x) for kind, n in template.tokens.items() for x in (kind, float(n))])
 
     def is_text(part: Column) -> Column:
         return F.coalesce(part["type"] == "text", F.lit(True))
 
+    def visit(read: Column, part: Column) -> Column:
+        """Texts wait in ``open`` until a placeholder or the end, so that a control string can't hide in several parts."""
+        mark = F.when(part["type"].isin(list(template.tokens)), part["type"]).otherwise(F.lit("attachment"))
+        return F.when(is_text(part), F.struct(read["done"].alias("done"), F.concat(
+            read["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))).otherwise(F.struct(
+                F.concat(read["done"], template.escape(read["open"]), F.lit("<|"), mark, F.lit("|>")).alias("done"),
+                F.lit("").alias("open")))
+
     visited = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), "content",
-        F.coalesce(F.array_join(F.transform("content", lambda p: F.when(
-            is_text(p), template.escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-            F.concat(F.lit("<|"), p["type"], F.lit("|>")))), ""), F.lit("")).alias("body"),
+        F.coalesce(F.aggregate("content", F.struct(F.lit("").alias("done"), F.lit("").alias("open")), visit,
+                               lambda read: F.concat(read["done"], template.escape(read["open"]))), F.lit("")).alias("body"),
         F.transform(F.filter("content", lambda p: ~is_text(p)), lambda p: F.struct(
             p["type"].alias("type"), p["uri"].alias("uri"),
             F.ceil(F.coalesce(p["amount"] * rates[p["type"]], F.lit(0.0))).alias("tokens"))).alias("attached"))

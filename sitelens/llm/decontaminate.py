@@ -122,8 +122,8 @@ def _passes(benchmark: DataFrame, window: int, runs_per_pass: int):
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 13,
-                   runs_per_pass: int = RUNS_PER_PASS) -> DataFrame:
-    """``documents`` with a column ``hits``: what each text shares with ``benchmark``.
+                   runs_per_pass: int = RUNS_PER_PASS, name: str = "hits") -> DataFrame:
+    """``documents`` with a column ``hits``, or another ``name``: what each text shares with ``benchmark``.
 
     ``hits`` holds ``n_words``, ``n_hit`` (words inside any shared run),
     ``items`` (ids of the test items, sorted as strings), ``spans`` (character
@@ -136,11 +136,11 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     looked up in several passes, each stored before the next.
     """
     spark = documents.sparkSession
-    found = documents.withColumn("hits", F.lit(None).cast(HITS))
+    found = documents.withColumn(name, F.lit(None).cast(HITS))
     for i, runs in enumerate(_passes(benchmark, window, runs_per_pass)):
         if i:
             found = stored(found, "benchmark-pass")
-        found = found.withColumn("hits", _hits(F.col("text"), F.col("hits"), spark.sparkContext.broadcast(runs)))
+        found = found.withColumn(name, _hits(F.col("text"), F.col(name), spark.sparkContext.broadcast(runs)))
     return found
 
 

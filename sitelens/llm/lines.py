@@ -49,12 +49,13 @@ def widespread(places: DataFrame, min_sites: int) -> DataFrame:
 
 
 def drop_widespread_lines(documents: DataFrame, min_sites: int = 10, site: str = "source",
-                          key: str = "doc_id") -> DataFrame:
+                          key: str = "doc_id", count: str = "n_lines_dropped", chars: str = "n_chars") -> DataFrame:
     """``documents`` without the lines that at least ``min_sites`` sites share.
 
     The document with the smallest ``key`` keeps such a line, so nothing that
     was written is lost, and of a text copied to many sites one copy stays
-    whole. ``n_lines_dropped`` counts the lines taken out. A text left with no
+    whole. ``count`` names the column for the number of lines taken out, and a
+    column ``chars`` gets the new length of each changed text. A text left with no
     line is empty; a null text stays null and null sites count as one. Rows
     that repeat a document are treated alike.
     """
@@ -62,13 +63,13 @@ def drop_widespread_lines(documents: DataFrame, min_sites: int = 10, site: str =
     dropped = (places.join(widespread(places, min_sites), "line")
                .where(~F.col("doc").eqNullSafe(F.col("first_doc")))
                .groupBy("doc", "text_hash").agg(F.array_distinct(F.collect_list("at")).alias("dropped_lines")))
-    columns = [c for c in documents.columns if c not in ("text", "n_lines_dropped")]
     joined = documents.alias("d").join(
         dropped.alias("x"), F.col(f"d.{key}").eqNullSafe(F.col("x.doc"))
         & (F.xxhash64(F.col("d.text")) == F.col("x.text_hash")), "left")
     lines = F.split("d.text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("x.dropped_lines", i)), "\n")
     text = F.when(F.col("x.dropped_lines").isNull(), F.col("d.text")).otherwise(kept)
-    return joined.select(*[text.alias("text") if c == "text" else F.col(f"d.`{c}`")
-                           for c in documents.columns if c in columns or c == "text"],
-                         F.coalesce(F.size("x.dropped_lines"), F.lit(0)).alias("n_lines_dropped"))
+    changed = {"text": text, chars: F.when(F.col("x.dropped_lines").isNull(), F.col(f"d.`{chars}`")).otherwise(
+        F.length(kept).cast(documents.schema[chars].dataType)) if chars in documents.columns else None}
+    return joined.select(*[changed[c].alias(c) if c in changed else F.col(f"d.`{c}`") for c in documents.columns if c != count],
+                         F.coalesce(F.size("x.dropped_lines"), F.lit(0)).alias(count))

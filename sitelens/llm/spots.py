@@ -52,15 +52,15 @@ def fingerprint(signature_set: Column) -> Column:
     return F.array_join(F.transform(signature_set, lambda s: F.lpad(F.hex(s.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
-def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
+def likeness(a: Column, b: Column, percent: int = 0) -> Column:
     """Jaccard similarity of two signature sets, 0 to 1.
 
-    Sets whose sizes alone keep them below ``at_least`` are not compared and
+    Sets whose sizes alone keep them below ``percent`` are not compared and
     give 0. Two empty sets give 1.
     """
     small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     shared = F.size(F.array_intersect(a, b))
-    return (F.when(large == 0, 1.0).when(small < large * at_least, 0.0)
+    return (F.when(large == 0, 1.0).when(small * 100 < large * percent, 0.0)
             .otherwise(shared / (F.size(a) + F.size(b) - shared)))
 
 
@@ -72,26 +72,28 @@ def length_partition(size: Column, threshold: float) -> Column:
 def similar_to(queries: DataFrame, documents: DataFrame, threshold: float = 0.8, key: str = "doc_id") -> DataFrame:
     """Documents whose fingerprints are at least ``threshold`` like those of ``queries``.
 
-    Takes the columns ``key`` and ``signatures`` of both tables. Documents with
+    Takes the columns ``key`` and ``signatures`` of both tables; rows without signatures match nothing. Documents with
     equal fingerprints form a class, named by its smallest ``key``; the result
     has a row ``query``, ``match``, ``likeness`` for each pair of similar
     classes, so a text with many copies doesn't multiply it. Two sets that are
     this similar share one of their first signatures in the order of hashes,
     and their sizes lie in neighbouring partitions, so only such pairs are
-    compared.
+    compared. ``threshold`` counts in whole percents.
     """
+    percent = round(threshold * 100)
+
     def classes(df: DataFrame) -> DataFrame:
         return (df.where(F.size("signatures") > 0).groupBy("signatures").agg(F.min(key).alias("first"))
                 .withColumn("part", length_partition(F.size("signatures"), threshold)))
 
     def prefixes(df: DataFrame, parts: Column) -> DataFrame:
-        head = F.size("signatures") - F.ceil(F.size("signatures") * threshold) + 1
+        head = F.size("signatures") - F.floor((F.size("signatures") * percent + 99) / 100) + 1
         return (df.select("first", "signatures", F.explode(parts).alias("part"), head.cast("int").alias("head"))
                 .select("first", "signatures", "part", F.explode(F.slice("signatures", F.lit(1), F.col("head"))).alias("signature")))
 
     q = prefixes(classes(queries), F.array(F.col("part") - 1, F.col("part"), F.col("part") + 1)).alias("q")
     d = prefixes(classes(documents), F.array("part")).alias("d")
     return (q.join(d, (F.col("q.signature") == F.col("d.signature")) & (F.col("q.part") == F.col("d.part")))
-            .withColumn("likeness", likeness(F.col("q.signatures"), F.col("d.signatures"), threshold))
-            .where(F.col("likeness") >= threshold)
+            .withColumn("likeness", likeness(F.col("q.signatures"), F.col("d.signatures"), percent))
+            .where(F.round(F.col("likeness") * 100, 9) >= percent)
             .select(F.col("q.first").alias("query"), F.col("d.first").alias("match"), "likeness").distinct())

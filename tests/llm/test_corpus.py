@@ -114,6 +114,7 @@ def test_widespread_lines_stay_in_one_document(documents):
     found = {r.doc_id: r for r in lines.drop_widespread_lines(documents(*rows), min_sites=8).collect()}
     assert found[0].text == rows[0][1] and found[0].n_lines_dropped == 0
     assert found[1].text == "own 1\nshared by few" and found[19].text == "own 19"
+    assert found[1].n_chars == len(found[1].text) and found[0].n_chars == len(rows[0][1])
     assert found[50].text is None and found[52].text == "own 52\nown 52" and len(found) == len(rows)
 
 
