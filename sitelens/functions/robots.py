@@ -34,19 +34,19 @@ def _parsed_lines(body: Column) -> Column:
     return F.transform(lines, parse)
 
 
-def disallowed_paths(body) -> Column:
-    """Disallow paths that apply to every crawler ('*').
+def crawler_rules(body) -> Column:
+    """Rules that apply to every crawler ('*'), as ``array<struct<allow, value>>`` in file order.
 
     A group is a run of User-agent lines and the rule lines after them;
     every group naming '*' counts. Field names compare case-insensitively,
-    values are trimmed and empty values ignored. Allow, Sitemap and other
-    fields are ignored, and '*' and '$' inside paths are kept literally.
+    values are trimmed and empty values ignored. Sitemap and other fields are
+    ignored, and '*' and '$' inside values are kept literally.
     """
     body = _col(body)
     start = F.struct(
         F.lit(False).alias("in_agents"),
         F.lit(False).alias("star"),
-        F.array().cast("array<string>").alias("paths"),
+        F.array().cast("array<struct<allow:boolean,value:string>>").alias("rules"),
     )
 
     def step(acc: Column, line: Column) -> Column:
@@ -58,11 +58,17 @@ def disallowed_paths(body) -> Column:
             .otherwise(acc["star"])
         )
         in_agents = F.when(field.isNull(), acc["in_agents"]).otherwise(is_agent)
-        take = (field == "disallow") & acc["star"] & (value != "")
-        paths = F.when(take, F.array_append(acc["paths"], value)).otherwise(acc["paths"])
-        return F.struct(in_agents.alias("in_agents"), star.alias("star"), paths.alias("paths"))
+        take = field.isin("allow", "disallow") & acc["star"] & (value != "")
+        rule = F.struct((field == "allow").alias("allow"), value.alias("value"))
+        rules = F.when(take, F.array_append(acc["rules"], rule)).otherwise(acc["rules"])
+        return F.struct(in_agents.alias("in_agents"), star.alias("star"), rules.alias("rules"))
+
+    return F.aggregate(_parsed_lines(body), start, step, lambda acc: acc["rules"])
 
-    return F.aggregate(_parsed_lines(body), start, step, lambda acc: acc["paths"])
+
+def disallowed_paths(body) -> Column:
+    """Disallow paths that apply to every crawler; see :func:`crawler_rules`."""
+    return F.transform(F.filter(crawler_rules(body), lambda r: ~r["allow"]), lambda r: r["value"])
 
 
 def _strip_markup(body: Column) -> Column:

@@ -13,7 +13,7 @@ removal, an ASCII filter and a final length filter.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -149,14 +149,16 @@ def clean_after_stopwords(tokens) -> Column:
     return drop_short(keep_ascii(tokens), 3)
 
 
-def clean_tokens(tokens, stopwords: Iterable[str], compat: bool = False) -> Column:
+def clean_tokens(tokens, stopwords: Iterable[str], compat: bool = False,
+                 stems: Callable[[Column], Column] | None = None) -> Column:
     """The whole cleaning chain on word tokens.
 
     Every token that survives is three or more lower-case ASCII letters.
+    ``stems`` maps the array of tokens to their stems once stop words are gone.
     """
     tokens = clean_before_stopwords(tokens, compat)
     tokens = drop_stopwords(tokens, stopwords)
-    return clean_after_stopwords(tokens)
+    return clean_after_stopwords(stems(tokens) if stems else tokens)
 
 
 def text_tokens_before_stopwords(text, compat: bool = False) -> Column:
@@ -164,6 +166,7 @@ def text_tokens_before_stopwords(text, compat: bool = False) -> Column:
     return clean_before_stopwords(word_tokens(normalize_breaks(text)), compat)
 
 
-def text_clean_tokens(text, stopwords: Iterable[str], compat: bool = False) -> Column:
+def text_clean_tokens(text, stopwords: Iterable[str], compat: bool = False,
+                      stems: Callable[[Column], Column] | None = None) -> Column:
     """Cleaned tokens of one piece of stored text (a title or a page text)."""
-    return clean_tokens(word_tokens(normalize_breaks(text)), stopwords, compat)
+    return clean_tokens(word_tokens(normalize_breaks(text)), stopwords, compat, stems)

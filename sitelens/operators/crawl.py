@@ -177,3 +177,25 @@ def prefer_locale(allowed: DataFrame, responses: DataFrame, suffix: str = "/de")
     joined = candidates.join(ok, "candidate", "left")
     return joined.select("url", F.when(F.col("ok"), F.col("candidate")).otherwise(F.col("url"))
                          .alias("chosen_url"))
+
+
+def localized_seeds(allowed: DataFrame, rules: DataFrame, responses: DataFrame, suffix: str = "/de") -> DataFrame:
+    """``seed``, ``url`` and ``origin``: each allowed seed with the page to fetch in its place.
+
+    That is the :func:`prefer_locale` choice, unless a rule of its origin
+    prefixes the choice's path; then it is the seed.
+    """
+    chosen = prefer_locale(allowed, responses, suffix).select(
+        F.col("url").alias("seed"), "chosen_url", url_origin("url").alias("origin"))
+    r = rules.select(F.col("origin").alias("r_origin"), F.col("path").alias("r_path"))
+    open_pages = chosen.where("chosen_url <> seed").join(
+        r, (F.col("origin") == F.col("r_origin")) & url_path("chosen_url", "origin").startswith(F.col("r_path")), "left_anti")
+    kept = chosen.select("seed", "origin").join(open_pages.select("seed", "chosen_url"), "seed", "left")
+    return kept.select("seed", F.coalesce("chosen_url", "seed").alias("url"), "origin")
+
+
+def seeds_after_localizing(seeds: DataFrame, localized: DataFrame) -> DataFrame:
+    """The URLs that the first round has dealt with: all seed lines, replaced ones swapped for what replaced them."""
+    replaced = localized.where("url <> seed")
+    return nonblank_seed_urls(seeds).join(replaced.select(F.col("seed").alias("url")), "url", "left_anti").unionByName(
+        replaced.select("url"))

@@ -10,7 +10,9 @@ token lists, the token table) bring a site's pages together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions import text as tx
@@ -67,19 +69,21 @@ def without_stopwords(terms: DataFrame, words: DataFrame) -> DataFrame:
     return terms.join(words.select(F.col("word").alias("term")).distinct(), "term", "left_anti")
 
 
-def site_clean_tokens(raw: DataFrame, stopwords: list[str] | DataFrame, compat: bool = False) -> DataFrame:
+def site_clean_tokens(raw: DataFrame, stopwords: list[str] | DataFrame, compat: bool = False,
+                      stems: Callable[[Column], Column] | None = None) -> DataFrame:
     """site, tokens, date: the cleaned token list of every site, empty sites included.
 
     Pages are cleaned before their site's rows meet, so only the cleaned
     token arrays are brought together per site, in document order.
-    ``stopwords`` is a list, or a table with a column ``word``.
+    ``stopwords`` is a list, or a table with a column ``word``. ``stems`` maps
+    an array of tokens to their stems (see :func:`sitelens.functions.text.clean_tokens`).
     """
     if isinstance(stopwords, DataFrame):
-        return _site_clean_tokens_joined(raw, stopwords, compat)
+        return _site_clean_tokens_joined(raw, stopwords, compat, stems)
     cleaned = _numbered_pages(raw).select(
         "site", *PAGE_ORDER,
-        tx.text_clean_tokens("title", stopwords, compat).alias("title_tokens"),
-        tx.text_clean_tokens("text", stopwords, compat).alias("text_tokens"),
+        tx.text_clean_tokens("title", stopwords, compat, stems).alias("title_tokens"),
+        tx.text_clean_tokens("text", stopwords, compat, stems).alias("text_tokens"),
     )
     page = F.struct(*PAGE_ORDER, "title_tokens", "text_tokens")
     per_site = cleaned.groupBy("site").agg(
@@ -91,12 +95,16 @@ def site_clean_tokens(raw: DataFrame, stopwords: list[str] | DataFrame, compat:
     return per_site.select("site", tokens.alias("tokens"), "date")
 
 
-def _site_clean_tokens_joined(raw: DataFrame, stopwords: DataFrame, compat: bool) -> DataFrame:
+def _site_clean_tokens_joined(raw: DataFrame, stopwords: DataFrame, compat: bool,
+                              stems: Callable[[Column], Column] | None) -> DataFrame:
     """site_clean_tokens with a row for each token, which carries its place in the document."""
     pieces = F.array(tx.text_tokens_before_stopwords("title", compat), tx.text_tokens_before_stopwords("text", compat))
     tokens = (_numbered_pages(raw).select("site", *PAGE_ORDER, F.posexplode(pieces).alias("piece", "tokens"))
               .select("site", *PAGE_ORDER, "piece", F.posexplode("tokens").alias("pos", "term")))
-    kept = without_stopwords(tokens, stopwords).where(tx.is_clean_after_stopwords("term"))
+    left = without_stopwords(tokens, stopwords)
+    if stems:
+        left = left.withColumn("term", stems(F.array("term"))[0])
+    kept = left.where(tx.is_clean_after_stopwords("term"))
     place = F.struct("piece", *PAGE_ORDER, "pos", "term")
     per_site = kept.groupBy("site").agg(F.array_sort(F.collect_list(place)).alias("places"))
     ordered = F.coalesce(F.transform("places", lambda p: p["term"]), F.array().cast("array<string>"))
@@ -104,9 +112,10 @@ def _site_clean_tokens_joined(raw: DataFrame, stopwords: DataFrame, compat: bool
             .select("s.site", ordered.alias("tokens"), "date"))
 
 
-def token_table(raw: DataFrame, stopwords: list[str] | DataFrame, compat: bool = False) -> DataFrame:
+def token_table(raw: DataFrame, stopwords: list[str] | DataFrame, compat: bool = False,
+                stems: Callable[[Column], Column] | None = None) -> DataFrame:
     """The stored token table: site, text (cleaned tokens joined by spaces), date."""
-    return site_clean_tokens(raw, stopwords, compat).select(
+    return site_clean_tokens(raw, stopwords, compat, stems).select(
         "site", tx.token_text("tokens").alias("text"), "date")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitelens.operators import crawl as ops
 from sitelens.operators import pages as page_ops
+from sitelens.operators import schedule
 from sitelens.operators.robots import robots_block_report as block_report
 from sitelens.operators.robots import robots_rules as rules_of
 from sitelens.session import checkpointed
@@ -114,6 +115,11 @@ def crawl_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.groupBy("level", "outcome").agg(F.count(F.lit(1)).cast("bigint").alias("urls"))
 
 
+def fetch_schedule(spark: SparkSession, root: str, gap: int = 20) -> DataFrame:
+    """A slot for each URL of the second crawl round, so that no site is asked twice within ``gap`` slots."""
+    return schedule.fetch_schedule(checkpointed(crawl_frontier(spark, root)), gap)
+
+
 def prefer_locale(spark: SparkSession, root: str, suffix: str = "/de") -> DataFrame:
     """The German version of each allowed seed when it answers, else the seed."""
     seeds, robots, responses = _inputs(spark, root)

@@ -103,10 +103,11 @@ def _store_and_read(spark: SparkSession, df: DataFrame, stage: str, name: str, r
 
 
 def build_token_table_into(spark: SparkSession, raw: DataFrame, words: list[str] | DataFrame, stage_root: str,
-                           name: str, compat: bool = False) -> DataFrame:
+                           name: str, compat: bool = False, stems=None) -> DataFrame:
     """Build the token stage of dataset ``name`` under ``stage_root``,
-    replacing any earlier version (backup file when the write fails)."""
-    return _store_and_read(spark, docs.token_table(raw, words, compat), "token", name, stage_root)
+    replacing any earlier version (backup file when the write fails).
+    ``stems`` maps tokens to stems, see :func:`sitelens.functions.text.clean_tokens`."""
+    return _store_and_read(spark, docs.token_table(raw, words, compat, stems), "token", name, stage_root)
 
 
 def build_token_table(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
