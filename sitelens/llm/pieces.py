@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are cut at once, and the pieces that a worker remembers.
-BATCH_BYTES = 4_000_000
-REMEMBERED = 800_000
+BATCH_BYTES = 2_000_000
+REMEMBERED = 300_000
 #: Pieces that the tokenizer gets at once; their tokens are Python lists for that long.
 ENCODED_AT_ONCE = 5_000
 
