@@ -26,7 +26,8 @@ CASES = [
     ("Disallow: /x", "/x#y", False, "/x"),
     ("Disallow: /X", "/x", True, None),
     ("Disallow:\nAllow:", "/", True, None),
-    ("Disallow: /ä\nAllow: /*x", "/äx", False, "/ä"),
+    ("Disallow: /ä\nAllow: /*", "/äx", False, "/ä"),
+    ("Disallow: /ä\nAllow: /*x", "/äx", True, "/*x"),
 ]
 
 
