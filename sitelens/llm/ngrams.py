@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.llm.common import stored, text_function
+from sitelens.llm.common import release_memory, stored, text_function
 from sitelens.llm.graphs import components, scattered, with_least
 
 #: N-grams in a block of the largest set of its size class, and how often a pair that is
@@ -215,6 +215,8 @@ def tile_links(tiles: DataFrame, n: int, similarity: float) -> DataFrame:
             if len(at):
                 yield pa.RecordBatch.from_pydict({"a": pa.array([ids[k] for k in at], pa.int64()),
                                                   "b": pa.array([ids[reached[k]] for k in at], pa.int64())})
+            del tile, sets, reached
+        release_memory()
 
     tile = ["component", "i", "j"]
     return (tiles.select(*tile, "id", "text").repartition(*tile).sortWithinPartitions(*tile)

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.common import by_size, stored
+from sitelens.llm.common import by_size, release_memory, stored
 from sitelens.llm.pieces import PieceTokens, alike, by_bytes
 from sitelens.llm.tokens import read_tokenizer
 
@@ -159,6 +159,7 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 4096, end_id: int =
                         own = tokens[at[k]:at[k + 1]] + end
                         yield from packer.add(doc, 0, own, len(own) // ID_BYTES)
             yield from packer.rest()
+            release_memory()
 
         return _batches(pieces())
 
