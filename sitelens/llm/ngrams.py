@@ -289,10 +289,12 @@ def ngram_groups(documents: DataFrame, rows: DataFrame, candidates: DataFrame, n
     texts = documents.select(F.col(key).alias("id"), "text")
     grouped = classes.join(near.withColumnRenamed("id", "low"), "low").select(F.col("first").alias("id"), "component", "n")
     grouped = stored(_dealt(grouped, "parts", "own"), "candidate-groups")
-    found = stored(components(tile_links(_with_texts(_first_tiles(grouped), texts), n, similarity)), "linked")
+    # Links are stored before they are joined, so that no task needs two Python workers.
+    links = stored(tile_links(_with_texts(_first_tiles(grouped), texts), n, similarity), "links")
+    found = stored(components(links), "linked")
     rest = stored(_remaining_tiles(grouped, found), "remaining-tiles")
     if not rest.isEmpty():
-        more = tile_links(_with_texts(rest, texts), n, similarity)
+        more = stored(tile_links(_with_texts(rest, texts), n, similarity), "links")
         found = components(more.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
     named = classes.join(with_least(found).withColumnRenamed("id", "first"), "first", "left").select(
