@@ -155,10 +155,22 @@ class PageParser(HTMLParser):
         return " ".join(p for p in plain if p).lstrip()
 
 
-def extract_page(html: str | None) -> tuple[str | None, str, list[str]]:
-    """(title, text, hrefs) of one HTML page; see the module rules."""
+def _parsed(html: str | None) -> PageParser:
     parser = PageParser()
     if html:
         parser.feed(html)
     parser.finish()
+    return parser
+
+
+def extract_page(html: str | None) -> tuple[str | None, str, list[str]]:
+    """(title, text, hrefs) of one HTML page; see the module rules."""
+    parser = _parsed(html)
     return parser.title, parser.text(), parser.hrefs
+
+
+def page_paragraphs(html: str | None) -> tuple[str | None, list[str]]:
+    """The title of one HTML page and the paragraphs that make up its text, each trimmed."""
+    parser = _parsed(html)
+    plain = (p.replace("\xa0", " ").strip() for p in parser.paragraphs)
+    return parser.title, [p for p in plain if p]
