@@ -67,12 +67,18 @@ def page_sentences(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     # Each piece is cut out together with the white space before it, so that sentences keep theirs inside.
     spaced = F.regexp_extract_all(text, F.lit(r"(?U)[\s ]*" + _PIECE[4:]), 0)
-    last = F.size(spaced)
-    bounds = F.array_distinct(F.concat(F.array(F.lit(0)), F.transform(
-        F.coalesce("stops", F.array().cast("array<int>")), lambda s: s + 1), F.array(last)))
-    cut = F.transform(F.slice(bounds, 2, F.greatest(F.size(bounds) - 1, F.lit(0))), lambda end, i: F.slice(
-        spaced, F.get(bounds, i) + 1, end - F.get(bounds, i)))
-    told = F.filter(cut, lambda s: F.exists(words_of(s), lambda w: w != ""))
-    trimmed = F.transform(told, lambda s: F.regexp_replace(F.array_join(s, ""), r"(?U)\A[\s ]+", ""))
+
+    def bounds(all_pieces: Column) -> Column:
+        ends = F.transform(F.coalesce("stops", F.array().cast("array<int>")), lambda at: at + 1)
+        return F.array_distinct(F.concat(F.array(F.lit(0)), ends, F.array(F.size(all_pieces))))
+
+    def cut(all_pieces: Column, at: Column) -> Column:
+        return F.transform(F.slice(at, 2, F.greatest(F.size(at) - 1, F.lit(0))), lambda end, i: F.slice(
+            all_pieces, F.get(at, i) + 1, end - F.get(at, i)))
+
+    # Pieces and bounds are worked out once for a page and then used under a name.
+    parts = F.transform(F.array(spaced), lambda p: F.transform(F.array(bounds(p)), lambda at: cut(p, at))[0])[0]
+    told = F.filter(parts, lambda s: F.exists(words_of(s), lambda w: w != ""))
+    trimmed = F.transform(told, lambda s: F.regexp_replace(F.array_join(s, ""), r"(?U)\A[\s ]+", ""))
     return pages.join(stops, "url", "left").select("url", F.posexplode(trimmed).alias("position", "sentence")).select(
         "url", (F.col("position") + 1).alias("position"), "sentence")

@@ -18,15 +18,23 @@ CHANGE = "array<struct<position:int,text:string>>"
 def changed_places(old: list, new: list) -> tuple[list[int], list[int]]:
     """The places in ``old`` to take out and in ``new`` to put in, as few as can be.
 
-    Goes through the numbers of changes d = 0, 1, ...: for each difference k
-    between the places in both lists it keeps how far d changes can lead
-    (Myers, 1986). Memory and time grow with the changes, not with the square
-    of the lists.
+    Entries that only one list has always change, so only the others are aligned.
     """
-    start = 0
-    while start < min(len(old), len(new)) and old[start] == new[start]:
-        start += 1
-    furthest, steps = {1: start}, []
+    both = set(old) & set(new)
+    old_at, new_at = ([i for i, x in enumerate(entries) if x in both] for entries in (old, new))
+    removed, added = _aligned([old[i] for i in old_at], [new[i] for i in new_at])
+    return (sorted({*range(len(old))} - {*old_at} | {old_at[i] for i in removed}),
+            sorted({*range(len(new))} - {*new_at} | {new_at[i] for i in added}))
+
+
+def _aligned(old: list, new: list) -> tuple[list[int], list[int]]:
+    """The places of :func:`changed_places` by the numbers of changes d = 0, 1, ...
+
+    For each difference k between the places in both lists it keeps how far d
+    changes can lead (Myers, 1986). Memory and time grow with the square of the
+    changes, not of the lists.
+    """
+    furthest, steps = {1: 0}, []
     for changes in range(len(old) + len(new) + 1):
         steps.append(dict(furthest))
         for k in range(-changes, changes + 1, 2):
