@@ -19,6 +19,8 @@ ID_BYTES = 4
 #: Open windows in a task, and the free tokens with which a window may be closed.
 OPEN = 64
 SLACK = 16
+#: Text pieces whose ids a worker remembers, about 100 MB.
+REMEMBERED = 800_000
 
 PIECE = ("doc long, start long, length long, ids binary, doc_tokens long, "
          "sequence_id long, offset long, closed boolean")
@@ -116,7 +118,7 @@ def token_ids(definition: str) -> PieceTokens:
             return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
         _encoders.clear()
-        _encoders[key] = PieceTokens(lambda pieces: [(ids,) for ids in encode(pieces)], ("<u4",),
+        _encoders[key] = PieceTokens(lambda pieces: [(ids,) for ids in encode(pieces)], ("<u4",), REMEMBERED,
                                      same=alike(lambda text: encode([text])[0]))
     return _encoders[key]
 
