@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from sitelens.operators import vectors as vec
 from sitelens.plans import models, text
 
 
@@ -155,3 +156,16 @@ def test_similarity_does_not_depend_on_the_blocks(planted):
     one = found(512)
     assert found(4) == one and len(one) == 18 * 5
     assert all(site[0] == other[0] for site, _, other, _ in one)
+
+
+def test_vectors_lie_in_one_partition_a_core(spark):
+    rows = spark.createDataFrame([(f"s{i}", 3, [i % 3], [1.0]) for i in range(40)],
+                                 "site string, size int, indices array<int>, values array<double>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        vectors = vec.as_ml_vectors(rows)
+        assert vectors.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert vectors.count() == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
