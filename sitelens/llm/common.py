@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.memory import release_memory
 from sitelens.session import work_dir
 
 
@@ -31,18 +31,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def release_memory() -> None:
-    """Gives memory that a finished task no longer needs back to the machine.
-
-    A Python worker lives on for later tasks and would otherwise keep it, at
-    the cost of everything else on its executor.
-    """
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
-    if trim:
-        trim(0)
-
-
 def text_function(kind: str, make: Callable[[], Callable[[pa.Array], pa.Array]]):
     """A column function over whole texts, in Arrow batches.
 

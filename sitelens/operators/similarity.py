@@ -1,12 +1,12 @@
 """Most similar sites by cosine similarity of their unit TF-IDF vectors.
 
 Exact top-k over all pairs without materialising the pairs: sites are dealt
-into blocks of about ``block_size``, every two blocks are one group and
-multiplied once, in one task, and each task emits only the k best partners of
-each of its sites. A final top-k per site merges the blocks. Group sizes are
-bounded by the block size, whatever the number of sites, and zero-similarity
-partners are available to fill a site's k rows, which a join on shared terms
-could not provide.
+into blocks, each stored as one row. Every two blocks meet in one task, which
+reads them where they are stored, so no vector is copied for each partner. Each
+task emits only the k best partners of each of its sites. A final top-k per site
+merges the blocks. Blocks are bounded, whatever the number of sites, and
+zero-similarity partners are available to fill a site's k rows, which a join on
+shared terms could not provide.
 """
 
 from __future__ import annotations
@@ -15,18 +15,26 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.memory import release_memory
 from sitelens.operators.features import top_by
+from sitelens.session import checkpointed
 
 OUT_SCHEMA = "site string, other string, similarity double"
 
 
-# Term columns multiplied at once inside a block task; with 512 sites a side
-# the two dense slices take 2 × 512 × 8192 × 8 bytes = 64 MiB, whatever the
+# Sites in a block, on average. Small inputs get smaller blocks, so that there
+# are pairs of blocks for every core.
+BLOCK_SIZE = 2048
+SMALL_BLOCK = 256
+
+# Term columns multiplied at once inside a block task; with 2048 sites a side
+# the two dense slices take 2 × 2048 × 2048 × 8 bytes = 64 MiB, whatever the
 # vocabulary size.
-COLUMN_CHUNK = 8192
+COLUMN_CHUNK = 2048
 
 
 def _coordinates(rows: pd.DataFrame, columns: np.ndarray):
@@ -60,46 +68,64 @@ def _dot_products(left: pd.DataFrame, right: pd.DataFrame, chunk: int = COLUMN_C
     return sims
 
 
-def _nearest(sims: np.ndarray, sites: np.ndarray, others: np.ndarray, k: int) -> pd.DataFrame:
+def _nearest(sims: np.ndarray, sites: np.ndarray, others: np.ndarray, k: int) -> pa.RecordBatch:
     """The k most similar ``others`` of each of ``sites``, never the site itself."""
-    found = []
+    found: dict[str, list] = {"site": [], "other": [], "similarity": []}
     for site, row in zip(sites, sims):
         keep = others != site
         names, values = others[keep], row[keep]
+        if len(values) > k:  # only the best and their ties are put in order
+            best = values >= np.partition(values, len(values) - k)[len(values) - k]
+            names, values = names[best], values[best]
         order = np.lexsort((names, -values))[:k]
-        found.append(pd.DataFrame({"site": site, "other": names[order], "similarity": values[order]}))
-    return pd.concat(found)
+        found["site"].extend([site] * len(order))
+        found["other"].extend(names[order])
+        found["similarity"].extend(values[order])
+    return pa.RecordBatch.from_arrays([pa.array(found["site"], pa.string()), pa.array(found["other"], pa.string()),
+                                       pa.array(found["similarity"], pa.float64())], names=list(found))
+
+
+def _block_rows(block: pa.ListScalar) -> pd.DataFrame:
+    """The sites and sparse vectors of one stored block."""
+    rows = block.values
+    return pd.DataFrame({name: rows.field(name).to_pandas() for name in ("site", "indices", "values")})
 
 
 def _block_top(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf[pdf["block"] == pdf["low"]]
-        second = pdf[pdf["block"] == pdf["high"]]
-        if first.empty or second.empty:
-            return pd.DataFrame({"site": [], "other": [], "similarity": []})
-        sims = _dot_products(first, second)
-        names, others = first["site"].to_numpy(), second["site"].to_numpy()
-        found = _nearest(sims, names, others, k)
-        if pdf["low"].iloc[0] == pdf["high"].iloc[0]:
-            return found
-        return pd.concat([found, _nearest(sims.T, others, names, k)])
+    def run(batches):
+        for batch in batches:
+            for same, first, second in zip(*(batch.column(c) for c in ("same", "first", "second"))):
+                left, right = _block_rows(first), _block_rows(second)
+                sims = _dot_products(left, right)
+                sites, others = left["site"].to_numpy(), right["site"].to_numpy()
+                yield _nearest(sims, sites, others, k)
+                if not same.as_py():
+                    yield _nearest(sims.T, others, sites, k)
+        release_memory()
 
     return run
 
 
-def site_similarity(vectors: DataFrame, k: int = 5, block_size: int = 512) -> DataFrame:
+def site_similarity(vectors: DataFrame, k: int = 5, block_size: int | None = None) -> DataFrame:
     """site, position, other, similarity for every site with a non-zero vector.
 
     ``vectors`` has site, indices, values (unit length or zero). Other
     non-zero sites are ordered by descending similarity, ties by ascending
     site; zero-similarity partners fill the k rows only when needed.
     """
-    nonzero = vectors.where(F.size("indices") > 0).select("site", "indices", "values")
+    nonzero = checkpointed(vectors.where(F.size("indices") > 0).select("site", "indices", "values"))
     count = nonzero.count()
+    if block_size is None:
+        for_each_core = math.ceil(math.sqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism))
+        block_size = min(BLOCK_SIZE, max(SMALL_BLOCK, math.ceil(count / for_each_core)))
     blocks = max(1, math.ceil(count / block_size))
-    blocked = nonzero.withColumn("block", F.pmod(F.xxhash64("site"), F.lit(blocks)).cast("int"))
-    paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-        "site", "indices", "values", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    pairs = paired.groupBy("low", "high").applyInPandas(_block_top(k), OUT_SCHEMA)
+    block = F.pmod(F.xxhash64("site"), F.lit(blocks)).cast("int")
+    stored = checkpointed(nonzero.groupBy(block.alias("block")).agg(F.collect_list(F.struct("site", "indices", "values")).alias("rows"))
+                          .repartitionById(blocks, "block"))
+    first = stored.select(F.col("block").alias("low"), F.col("rows").alias("first"))
+    second = stored.select(F.col("block").alias("high"), F.col("rows").alias("second"))
+    # Both sides are read from storage by each task; the hint keeps either from being sent to all tasks whole.
+    paired = first.join(second.hint("shuffle_replicate_nl"), F.col("low") <= F.col("high"))
+    pairs = paired.select((F.col("low") == F.col("high")).alias("same"), "first", "second").mapInArrow(_block_top(k), OUT_SCHEMA)
     top = top_by(pairs, "site", k, F.col("similarity").desc(), F.col("other"))
     return top.select("site", F.col("position").cast("int"), "other", "similarity")
