@@ -5,7 +5,8 @@ two documents is an entry of the product of that matrix with its transpose,
 and most entries are far below what their sizes call for. So the columns are
 cut into blocks of a few n-grams: two sets that are similar enough differ in so
 few n-grams that some blocks must be equal in both. Documents connected by
-equal blocks form a group, and only rows of one group are multiplied: in tiles
+equal blocks form a group, which is split by rare n-grams if it is large, and
+only rows of one group are multiplied: in tiles
 of bounded size, each in one task, which reports how its rows hang together
 rather than every pair. Rows that hang together already are not multiplied again.
 """
@@ -230,6 +231,44 @@ def _dealt(rows: DataFrame, parts: str, own: str) -> DataFrame:
         own, F.pmod(F.xxhash64("id", F.lit(own)), F.col(parts)).cast("int"))
 
 
+def _ngram_lists(text: Column | str, n: int) -> Column:
+    """Each text's set of n-grams as a list of hashes."""
+    def make():
+        def of_batch(texts: pa.Array) -> pa.Array:
+            lists = [s.view(np.int64) for at in range(0, len(texts), 500) for s in ngram_sets(texts[at:at + 500], n)]
+            ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*lists, np.empty(0, np.int64)])))
+
+        return of_batch
+
+    return text_function("array<bigint>", make)(text)
+
+
+def _split_groups(grouped: DataFrame, texts: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Groups of more than one tile, split so that no two similar sets come apart.
+
+    Short or common blocks chain unrelated sets together, the more so the more
+    texts there are. So large groups are formed anew from rare n-grams: with all
+    n-grams in one order, rarest first, two similar sets share one among the
+    first few of each. These are as many as a set may lack, and one more.
+    """
+    percent = round(similarity * 100)
+    large = grouped.where("parts > 1").select("id", "n")
+    if large.isEmpty():
+        return grouped
+    lists = stored(_with_texts(large, texts).select("id", "n", _ngram_lists("text", n).alias("ngrams")), "ngrams")
+    held = lists.select("id", "n", F.explode("ngrams").alias("ngram"))
+    # N-grams of one set only come first in its order, but lead nowhere.
+    common = held.groupBy("ngram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    ordered = held.join(common, "ngram").groupBy("id", "n").agg(
+        F.array_sort(F.collect_set(F.struct("sets", "ngram"))).alias("shared"))
+    first = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.size("shared"))
+    rare = ordered.select(F.col("id").alias("a"), F.explode(F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("s"))
+    near = rare.select("a", F.min("a").over(Window.partitionBy("s.ngram").orderBy("a")).alias("b")).where("a <> b")
+    split = _dealt(large.join(components(near), "id"), "parts", "own")
+    return stored(grouped.where("parts = 1").unionByName(split), "candidate-groups")
+
+
 def _first_tiles(grouped: DataFrame) -> DataFrame:
     """Every part of a group in a tile with the group's first part, so most rows are read once."""
     tiles = F.when(F.col("own") == 0, F.sequence(F.least(F.lit(1), F.col("parts") - 1), F.col("parts") - 1)
@@ -288,7 +327,7 @@ def ngram_groups(documents: DataFrame, rows: DataFrame, candidates: DataFrame, n
     classes = rows.where("n > 0").groupBy("n", "low", "high").agg(F.min("id").alias("first"))
     texts = documents.select(F.col(key).alias("id"), "text")
     grouped = classes.join(near.withColumnRenamed("id", "low"), "low").select(F.col("first").alias("id"), "component", "n")
-    grouped = stored(_dealt(grouped, "parts", "own"), "candidate-groups")
+    grouped = _split_groups(stored(_dealt(grouped, "parts", "own"), "candidate-groups"), texts, n, similarity)
     # Links are stored before they are joined, so that no task needs two Python workers.
     links = stored(tile_links(_with_texts(_first_tiles(grouped), texts), n, similarity), "links")
     found = stored(components(links), "linked")
@@ -311,8 +350,8 @@ def similar_groups(documents: DataFrame, n: int = 4, similarity: float = 0.85, k
     key that a document reaches over links, its own included. Documents without
     words have no n-grams and no links. Rows that repeat a key are kept.
 
-    ``key`` is an integer column. Equal sets are compared once. The rows of a
-    large group are first compared with each other in parts of ``TILE_ROWS``
+    ``key`` is an integer column. Equal sets are compared once. Large groups of
+    candidates are split by rare n-grams. The rows of a group that stays large are first compared with each other in parts of ``TILE_ROWS``
     and with one part of the group. Only rows that this leaves apart from most
     of the group are compared with all of it.
     """

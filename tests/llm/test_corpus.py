@@ -52,6 +52,18 @@ def test_groups_equal_brute_force(documents, monkeypatch, tile_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows, 4, 85)
 
 
+def test_texts_that_share_only_a_common_line_are_not_all_compared(documents, monkeypatch):
+    compared, link = [], ngrams.tile_links
+    monkeypatch.setattr(ngrams, "TILE_ROWS", 5)
+    monkeypatch.setattr(ngrams, "tile_links", lambda tiles, *how: compared.append(tiles.count()) or link(tiles, *how))
+    line = "ten words that stand in each of these texts alike"
+    rows = [(i, f"{line} " + " ".join(f"w{i}x{k}" for k in range(7))) for i in range(60)]
+    rows += [(100 + i, f"{text} more") for i, text in rows[::20]]
+    found = ngrams.similar_groups(documents(*rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows, 4, 85)
+    assert sum(compared) < 3 * len(rows)
+
+
 def test_short_texts_right_at_the_limit_are_linked(documents):
     words = "one two three four five six seven eight nine ten eleven twelve".split()
     rows = [(1, " ".join(words[:8])), (2, " ".join(words[:9])), (3, " ".join(words[4:12])), (4, " ".join(words[3:12])),
