@@ -42,8 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     those without words have no copies. Rows that repeat an id stay or go together.
     """
     groups = ngrams.similar_groups(docs, n=5, similarity=0.8)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("id")), "copies")
+    return ngrams.without(docs, copies)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

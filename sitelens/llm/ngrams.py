@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.llm.common import release_memory, stored, text_function
+from sitelens.llm.common import free_name, release_memory, stored, text_function
 from sitelens.llm.graphs import components, scattered, with_least
 
 #: N-grams in a block of the largest set of its size class, and how often a pair that is
@@ -296,20 +296,40 @@ def _remaining_tiles(grouped: DataFrame, found: DataFrame) -> DataFrame:
     return across.unionByName(along).distinct()
 
 
+def _perhaps_in(rows: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with a column ``name``, which is false only where ``key`` is no ``id`` of ``ids``.
+
+    Every task gets a bitmap of the hashed ids. Its size is fixed. With more
+    ids than it has room for, more rows are true in vain.
+    """
+    def place(column: str) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(ID_BITS)) + 1
+        return F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+
+    bucket, bit = place("id")
+    found, bits = free_name(rows, "bucket"), free_name(rows, "bits")
+    held = ids.groupBy(bucket.alias(found)).agg(F.bitmap_construct_agg(bit).alias(bits))
+    bucket, bit = place(key)
+    byte = F.conv(F.hex(F.substring(bits, F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return rows.withColumn(found, bucket).join(F.broadcast(held), found, "left").withColumn(
+        name, F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))).drop(found, bits)
+
+
 def _with_texts(tiles: DataFrame, texts: DataFrame) -> DataFrame:
-    """``tiles`` with the text of each ``id``; texts that no tile needs mostly stay where they are.
+    """``tiles`` with the text of each ``id``; texts that no tile needs mostly stay where they are."""
+    return tiles.join(_perhaps_in(texts, tiles, "id", "wanted").where("wanted").select("id", "text"), "id")
+
+
+def without(documents: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``documents`` whose integer ``key`` is no ``id`` of ``ids``; a null key is none.
 
-    Every task gets a bitmap of the hashed ids in ``tiles``. Its size is
-    fixed. With more ids than it has room for, more texts are moved in vain,
-    but the join by ``id`` gives the same rows.
+    Only documents that may have to go are moved to where their ids lie.
+    ``ids`` is read twice, so it should be stored.
     """
-    slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)) + 1
-    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
-    wanted = tiles.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    near = texts.withColumn("bucket", bucket).join(F.broadcast(wanted), "bucket").where(
-        F.getbit(byte, (bit % 8).cast("int")) == 1)
-    return tiles.join(near.select("id", "text"), "id")
+    perhaps = free_name(documents, "perhaps")
+    marked = _perhaps_in(documents, ids, key, perhaps)
+    doubtful = marked.where(perhaps).join(ids.select(F.col("id").alias(key)), key, "left_anti")
+    return marked.where(~F.col(perhaps)).unionByName(doubtful).select(*documents.columns)
 
 
 def ngram_groups(documents: DataFrame, rows: DataFrame, candidates: DataFrame, n: int, similarity: float, key: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sitelens.llm import decontaminate, lines, ngrams, sharding, warc
 
@@ -52,6 +53,26 @@ def test_groups_equal_brute_force(documents, monkeypatch, tile_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows, 4, 85)
 
 
+def test_documents_without_given_ids(spark, documents):
+    docs = documents(*[(i, f"text {i}") for i in range(2000)], (7, "again"), (None, "no id"))
+    left = ngrams.without(docs, spark.createDataFrame([(7,), (7,), (1500,), (99999,)], "id long"))
+    assert sorted(left.collect(), key=repr) == sorted(docs.where("doc_id is null or doc_id not in (7, 1500)").collect(), key=repr)
+
+
+def test_documents_without_copies_stay_in_their_partition(spark, documents):
+    import corpus_pipeline as pipeline
+
+    rows = [(i, " ".join(f"w{i % 190}x{k}" for k in range(9))) for i in range(200)]
+    docs = documents(*rows).repartitionByRange(4, "doc_id").withColumn("home", F.spark_partition_id())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if there were many copies
+    try:
+        left = pipeline.drop_near_copies(spark, docs, "").withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(r.doc_id for r in left) == list(range(190))
+    assert all(r.home == r.now for r in left)
+
+
 def test_texts_that_share_only_a_common_line_are_not_all_compared(documents, monkeypatch):
     compared, link = [], ngrams.tile_links
     monkeypatch.setattr(ngrams, "TILE_ROWS", 5)
